@@ -57,7 +57,7 @@ def fit_kmeans(
     vectors = df.select(array_to_vector(F.expr(vector_sql)).alias("features"))
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode=init_mode, featuresCol="features")
     model = km.fit(vectors)
-    centres = np.asarray([c.toArray() for c in model.clusterCenters()], dtype=np.float64)
+    centres = np.asarray([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()], dtype=np.float64)
     summary = model.summary if model.hasSummary else None
     return KMeansFit(
         centres=centres,

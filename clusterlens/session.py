@@ -54,8 +54,10 @@ def spread(df: DataFrame) -> DataFrame:
 
     Small inputs read as one or two file splits would otherwise run CPU-heavy
     scoring on one core.  Large inputs already have more splits than cores and
-    pass through without a shuffle.
+    pass through without a shuffle, as do streams.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
