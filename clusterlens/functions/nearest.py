@@ -94,9 +94,12 @@ def nearest_centre_vectorised(values: Sequence[str | Column], centres: Sequence[
         di[~ok] = pd.NA
         return pd.DataFrame({"cluster": cl, "sq_distance": di})
 
+    # Declared non-deterministic only so the optimizer never copies this call into a
+    # pushed-down filter: it would then run twice per row, once before any repartition.
+    nearest = _nearest.asNondeterministic()
     if all(isinstance(v, str) for v in values):
         packed = F.expr("struct(" + ", ".join(f"{quote(v)} AS {nm}" for v, nm in zip(values, names)) + ")")
     else:
         cols = [(F.col(v) if isinstance(v, str) else v) for v in values]
         packed = F.struct(*[v.alias(nm) for v, nm in zip(cols, names)])
-    return _nearest(packed)
+    return nearest(packed)

@@ -103,7 +103,7 @@ def lloyd(
             models = {s: current[s] for s in sorted(active)}
             # Keep the features next to each model's assignment, then aggregate per (model, cluster).
             staged = data.select(*[F.col(f"`{f}`") for f in features])
-            scored, names = _with_nearest(staged, list(features), models, features)
+            scored, names = _with_nearest(staged, list(features), models, features, vectorised=True)
             parts = [
                 F.struct(F.lit(int(s)).alias("m"), F.col(cl).alias("cluster"), F.col(di).alias("dist"))
                 for s, (cl, di) in names.items()

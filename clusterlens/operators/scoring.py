@@ -62,15 +62,21 @@ def _with_nearest(
     keep: Sequence[str],
     models: Mapping[int, np.ndarray],
     features: Sequence[str | Column],
+    vectorised: bool = False,
 ) -> tuple[DataFrame, dict[int, tuple[str, str]]]:
     """Append, per model, a cluster and a distance column; returns their names.
 
     The work is laid out as stacked projections: finite-checked doubles, then
     one distance array per model, then its arg-min.  Each array is named so the
     optimizer keeps it as one computed value instead of repeating it.
+
+    ``vectorised`` sends every model to the NumPy path.  Iterative callers use
+    it: their centres change each round, and centres inlined as literals would
+    make every round compile new code.
     """
     fcols, base = stage_doubles(spread(df), keep, features, fill=True)
-    small = {m: c for m, c in models.items() if c.shape[0] * len(fcols) <= MAX_UNROLLED_TERMS}
+    limit = -1 if vectorised else MAX_UNROLLED_TERMS
+    small = {m: c for m, c in models.items() if c.shape[0] * len(fcols) <= limit}
     wide = {m: c for m, c in models.items() if m not in small}
     arrays = [distance_array(fcols, c.tolist()).alias(f"__d{m}") for m, c in small.items()]
     structs = [nearest_centre_vectorised(fcols, c).alias(f"__w{m}") for m, c in wide.items()]

@@ -28,19 +28,21 @@ def name_columns(df: DataFrame, names: Sequence[str]) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: type, rows, nulls, NaN, distinct values and numeric range.
 
-    All statistics come from a single aggregation pass.  Distinct counts are
-    exact (NaN counts as one value); for very wide or high-cardinality tables
-    ``approx_count_distinct`` is the cheaper choice.
+    Counts and ranges come from one aggregation pass.  Distinct counts are
+    exact: every value is turned into a (column, value) pair, pairs are
+    de-duplicated with partial aggregation and counted per column, so the
+    shuffle carries each partition's distinct pairs once instead of one copy of
+    every row per column.  NaN counts as one value and -0.0 equals 0.0.
     """
-    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
     fields = df.schema.fields
+    aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
+    pairs = []
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         is_num = isinstance(f.dataType, _NUMERIC_TYPES)
         is_float = isinstance(f.dataType, (T.FloatType, T.DoubleType))
         aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"n{i}"))
         aggs.append((F.count(F.when(F.isnan(c), 1)) if is_float else F.lit(0)).alias(f"a{i}"))
-        aggs.append(F.count_distinct(c).alias(f"d{i}"))
         if is_num:
             v = c.cast("double")
             finite = F.when(~F.isnan(v), v) if is_float else v
@@ -49,23 +51,43 @@ def profile_columns(df: DataFrame) -> DataFrame:
         else:
             aggs.append(F.lit(None).cast("double").alias(f"lo{i}"))
             aggs.append(F.lit(None).cast("double").alias(f"hi{i}"))
+        value = F.when(c == 0, F.lit(0.0)).otherwise(c) if is_float else c
+        pairs.append(F.struct(F.lit(i).alias("col"), value.cast("string").alias("value")))
     one = df.agg(*aggs)
+    distinct = (
+        df.select(F.inline(F.array(*pairs)))
+        .filter(F.col("value").isNotNull())
+        .groupBy("col", "value")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("col")
+        .agg(F.count(F.lit(1)).alias("n_distinct"))
+    )
     rows = F.array(
         *[
             F.struct(
+                F.lit(i).alias("col"),
                 F.lit(f.name).alias("column_name"),
                 F.lit(f.dataType.simpleString()).alias("data_type"),
                 F.col("__rows").cast("bigint").alias("n_rows"),
                 F.col(f"n{i}").cast("bigint").alias("n_null"),
                 F.col(f"a{i}").cast("bigint").alias("n_nan"),
-                F.col(f"d{i}").cast("bigint").alias("n_distinct"),
                 F.col(f"lo{i}").cast("double").alias("min_num"),
                 F.col(f"hi{i}").cast("double").alias("max_num"),
             )
             for i, f in enumerate(fields)
         ]
     )
-    return one.select(F.inline(rows))
+    stats = one.select(F.inline(rows))
+    return stats.join(F.broadcast(distinct), "col", "left").select(
+        "column_name",
+        "data_type",
+        "n_rows",
+        "n_null",
+        "n_nan",
+        F.coalesce("n_distinct", F.lit(0)).cast("bigint").alias("n_distinct"),
+        "min_num",
+        "max_num",
+    )
 
 
 def dedupe_first_arrival(df: DataFrame, key: str = "conn_id", order: str = "ingest_ts") -> DataFrame:
