@@ -140,3 +140,22 @@ def lloyd(
         return state
     finally:
         data.unpersist()
+
+
+def fit_kmeans_formula(
+    df: DataFrame, formula: str = "~ .", k: int = 100, max_iter: int = 40, seed: int = 42, tol: float = 1e-4
+) -> KMeansFit:
+    """k-means on the features an R formula names (``~ .`` means every column).
+
+    ``RFormula`` one-hot encodes string columns and assembles the vector; the
+    fit is MLlib's k-means||.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import RFormula
+
+    rf = RFormula(formula=formula, featuresCol="features", handleInvalid="error")
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, featuresCol="features")
+    model = Pipeline(stages=[rf, km]).fit(df)
+    centres = np.asarray([np.asarray(c, dtype=np.float64) for c in model.stages[-1].clusterCenters()], dtype=np.float64)
+    return KMeansFit(centres=centres)

@@ -176,3 +176,15 @@ def flag_anomalies(scored: DataFrame, threshold: float | None) -> DataFrame:
         "is_anomaly",
         F.coalesce(F.col("sq_distance").isNull() | (F.col("sq_distance") >= t), F.lit(True)),
     )
+
+
+def farthest_rows(scored: DataFrame, n: int = 100, key: Sequence[str] = ("conn_id", "ingest_ts")) -> DataFrame:
+    """The ``n`` rows with the largest distance, ties broken by ``key``.
+
+    Planned as a top-n (each partition keeps its n best, one task merges them).
+    """
+    return (
+        scored.filter(F.col("sq_distance").isNotNull())
+        .orderBy(F.col("sq_distance").desc(), *[F.col(k).asc() for k in key])
+        .limit(n)
+    )

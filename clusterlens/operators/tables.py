@@ -200,3 +200,38 @@ def latest_per_key(df: DataFrame, key: str, order: str) -> DataFrame:
     """Window form of :func:`dedupe_latest`, for callers that need the rank."""
     w = Window.partitionBy(key).orderBy(F.col(order).desc())
     return df.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
+
+
+def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 42, key: str | None = None) -> DataFrame:
+    """A Bernoulli sample without replacement; with ``key``, a keyed sample that
+    does not depend on partitioning (see :func:`keyed_sample`)."""
+    if key is not None:
+        return keyed_sample(df, key, fraction, seed)
+    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+def row_count(df: DataFrame) -> int:
+    """Rows of ``df``: the denominator of the mean scores."""
+    return int(df.agg(F.count(F.lit(1)).alias("n")).first()["n"])
+
+
+def sorted_preview(df: DataFrame, by: Sequence[Column | str], n: int = 20) -> DataFrame:
+    """The first ``n`` rows by several keys in mixed directions (a top-n, not a full sort)."""
+    return df.orderBy(*by).limit(n)
+
+
+class cached:
+    """Context manager that keeps a DataFrame persisted for a block of repeated passes.
+
+    >>> with cached(features) as f:
+    ...     for k in ks: fit(f, k)
+    """
+
+    def __init__(self, df: DataFrame):
+        self.df = df
+
+    def __enter__(self) -> DataFrame:
+        return self.df.persist()
+
+    def __exit__(self, *exc) -> None:
+        self.df.unpersist()

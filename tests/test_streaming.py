@@ -32,7 +32,9 @@ def test_first_per_key_across_batches_and_restart(spark, scratch):
     _land(spark, src, "b0", [(1, "2026-05-04 00:00:01", "2026-05-04 00:00:00", 1.0), (2, "2026-05-04 00:00:02", "2026-05-04 00:00:00", 2.0),
                              (2, "2026-05-04 00:00:09", "2026-05-04 00:00:00", 9.0)])
     _land(spark, src, "b1", [(1, "2026-05-04 05:00:00", "2026-05-04 00:00:00", 5.0), (3, "2026-05-04 05:00:01", "2026-05-04 00:00:00", 3.0)])
-    build = lambda s: jobs.first_per_key(s, "conn_id", "ingest_ts")
+    def build(s):
+        return jobs.first_per_key(s, "conn_id", "ingest_ts")
+
     _run(spark, src, build, sink, ckpt)
     # A re-send lands a day later, after a restart from the same checkpoint.
     _land(spark, src, "b2", [(2, "2026-05-05 00:00:00", "2026-05-04 00:00:00", 7.0), (4, "2026-05-05 00:00:01", "2026-05-05 00:00:00", 4.0)])
@@ -47,7 +49,9 @@ def test_stream_scoring_equals_batch(spark, scratch):
     _land(spark, src, "b0", rows[:20])
     _land(spark, src, "b1", rows[20:])
     centres = np.array([[0.0], [3.0], [6.0]])
-    build = lambda s: S.flag_anomalies(S.assign_clusters(s, centres, ["x"]), 4.0)
+    def build(s):
+        return S.flag_anomalies(S.assign_clusters(s, centres, ["x"]), 4.0)
+
     _run(spark, src, build, sink, ckpt)
     _run(spark, src, build, sink, ckpt)
     streamed = spark.read.parquet(sink)
