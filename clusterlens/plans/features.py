@@ -57,3 +57,25 @@ def scaled_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def assembled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fitting record's numerics and one-hot categories as one unscaled vector."""
     return _vectors(spark, data_dir, False)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+_FITTING_ROWS_SQL = (
+    "SELECT * FROM conn_records WHERE "
+    + " AND ".join(f"{n} IS NOT NULL AND lower(CAST({n} AS VARCHAR)) NOT LIKE '%nan%'" for n in NUMERIC)
+    + " AND "
+    + " AND ".join(f"{c} IS NOT NULL" for c in CATEGORICAL)
+)
+
+CATEGORY_INDEX_SQL = (
+    f"WITH fit AS ({_FITTING_ROWS_SQL}), counts AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {c} AS value, count(*) AS n FROM fit GROUP BY {c}" for c in CATEGORICAL
+    )
+    + """), ranked AS (
+  SELECT column_name, value, n,
+         row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value COLLATE "binary") - 1 AS idx,
+         count(*) OVER (PARTITION BY column_name) AS k
+  FROM counts)
+SELECT column_name, value, CAST(idx AS INTEGER) AS idx, CAST(n AS BIGINT) AS n_rows, idx < k - 1 AS has_slot FROM ranked"""
+)

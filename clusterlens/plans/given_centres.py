@@ -67,11 +67,14 @@ def cluster_sizes_given_centres(spark: SparkSession, data_dir: str) -> DataFrame
         "set_id bigint, cluster int",
     )
     unscored = spark.createDataFrame([(int(s), None) for s in sets], "set_id bigint, cluster int")
-    grid = every.unionByName(unscored)
-    return (
-        grid.join(sizes, ["set_id", "cluster"], "left")
-        .fillna(0, ["n_rows"])
-        .select("set_id", "cluster", F.col("n_rows").cast("bigint").alias("n_rows"))
+    grid = every.unionByName(unscored).alias("g")
+    s = sizes.alias("s")
+    # The unscored rows sit under a null cluster, so the match must treat nulls as equal.
+    cond = (F.col("g.set_id") == F.col("s.set_id")) & F.col("g.cluster").eqNullSafe(F.col("s.cluster"))
+    return grid.join(s, cond, "left").select(
+        F.col("g.set_id").alias("set_id"),
+        F.col("g.cluster").alias("cluster"),
+        F.coalesce(F.col("s.n_rows"), F.lit(0)).cast("bigint").alias("n_rows"),
     )
 
 
@@ -317,3 +320,92 @@ def project_given_axes(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     out = _records(spark, data_dir).select("conn_id", "ingest_ts", F.inline(F.array(*parts)))
     return out.select("axis_set", "conn_id", "ingest_ts", "x", "y", "z")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+# NaN is tested through its text form: DuckDB can fold isnan() on parquet columns to false.
+_FINITE = "lambda v: v IS NOT NULL AND lower(CAST(v AS VARCHAR)) NOT LIKE '%nan%'"
+
+_USABLE_SETS_SQL = f"""
+usable AS (
+  SELECT set_id FROM centroid_sets GROUP BY set_id
+  HAVING coalesce(bool_and(len(center) = {len(NUMERIC)} AND list_bool_and(list_transform(center, {_FINITE}))), false)
+     AND min(cluster) = 0 AND max(cluster) = count(*) - 1 AND count(DISTINCT cluster) = count(*)
+)"""
+
+_SCORED_ROWS_SQL = (
+    "WITH"
+    + _USABLE_SETS_SQL
+    + """,
+c AS (SELECT s.set_id, s.cluster, s.center FROM centroid_sets s JOIN usable u ON s.set_id = u.set_id),
+r AS (SELECT row_number() OVER () AS rid, conn_id, ingest_ts, label, ["""
+    + ", ".join(f"CAST({n} AS DOUBLE)" for n in NUMERIC)
+    + f"""] AS x FROM conn_records),
+good AS (SELECT rid, x FROM r WHERE list_bool_and(list_transform(x, {_FINITE}))),
+d AS (
+  SELECT g.rid, c.set_id, c.cluster,
+         list_sum(list_transform(list_zip(g.x, c.center), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) AS dist
+  FROM good g CROSS JOIN c),
+best AS (
+  SELECT rid, set_id, cluster, dist FROM (
+    SELECT *, row_number() OVER (PARTITION BY rid, set_id ORDER BY dist, cluster) AS rn FROM d) WHERE rn = 1),
+scored AS (
+  SELECT r.rid, r.conn_id, r.ingest_ts, r.label, u.set_id, b.cluster, b.dist AS sq_distance
+  FROM r CROSS JOIN usable u LEFT JOIN best b ON b.rid = r.rid AND b.set_id = u.set_id)
+"""
+)
+
+CENTROID_SET_CHECK_SQL = f"""
+SELECT set_id,
+       CAST(count(*) AS INTEGER) AS k,
+       CAST(min(len(center)) AS INTEGER) AS min_len,
+       CAST(max(len(center)) AS INTEGER) AS max_len,
+       CAST(count(*) - count(DISTINCT center) AS INTEGER) AS n_same,
+       coalesce(bool_and(len(center) = {len(NUMERIC)} AND list_bool_and(list_transform(center, {_FINITE}))), false)
+         AND min(cluster) = 0 AND max(cluster) = count(*) - 1 AND count(DISTINCT cluster) = count(*) AS usable
+FROM centroid_sets GROUP BY set_id
+"""
+
+CENTROID_TABLE_SQL = (
+    "WITH"
+    + _USABLE_SETS_SQL
+    + ", names AS (SELECT ["
+    + ", ".join(f"'{n}'" for n in NUMERIC)
+    + f"""] AS f)
+SELECT s.set_id, CAST(s.cluster AS INTEGER) AS cluster, CAST(t.i - 1 AS INTEGER) AS position,
+       names.f[t.i] AS feature, CAST(s.center[t.i] AS DOUBLE) AS value
+FROM centroid_sets s JOIN usable u ON s.set_id = u.set_id CROSS JOIN names CROSS JOIN range(1, {len(NUMERIC) + 1}) AS t(i)
+"""
+)
+
+COST_GIVEN_CENTRES_SQL = _SCORED_ROWS_SQL + """
+SELECT set_id,
+       CAST(count(sq_distance) AS BIGINT) AS n_scored,
+       CAST(count(*) - count(sq_distance) AS BIGINT) AS n_unscored,
+       sum(sq_distance) AS total_cost,
+       sum(sq_distance) / nullif(count(sq_distance), 0) AS mean_cost
+FROM scored GROUP BY set_id
+"""
+
+CLUSTER_SIZES_GIVEN_CENTRES_SQL = _SCORED_ROWS_SQL + """,
+grid AS (SELECT set_id, CAST(cluster AS INTEGER) AS cluster FROM c UNION ALL SELECT set_id, NULL FROM usable),
+sizes AS (SELECT set_id, cluster, count(*) AS n FROM scored GROUP BY set_id, cluster)
+SELECT g.set_id, g.cluster, CAST(coalesce(s.n, 0) AS BIGINT) AS n_rows
+FROM grid g LEFT JOIN sizes s ON s.set_id = g.set_id AND s.cluster IS NOT DISTINCT FROM g.cluster
+"""
+
+CONTINGENCY_GIVEN_CENTRES_SQL = _SCORED_ROWS_SQL + """
+SELECT set_id, CAST(cluster AS INTEGER) AS cluster, label, CAST(count(*) AS BIGINT) AS n_rows
+FROM scored WHERE cluster IS NOT NULL AND label IS NOT NULL GROUP BY set_id, cluster, label
+"""
+
+THRESHOLD_GIVEN_CENTRES_SQL = _SCORED_ROWS_SQL + f""",
+ranked AS (
+  SELECT set_id, sq_distance, row_number() OVER (PARTITION BY set_id ORDER BY sq_distance DESC) AS rk
+  FROM scored WHERE sq_distance IS NOT NULL),
+th AS (SELECT set_id, min(sq_distance) AS threshold FROM ranked WHERE rk <= {THRESHOLD_RANK} GROUP BY set_id)
+SELECT u.set_id, th.threshold,
+       CAST((SELECT count(*) FROM scored s WHERE s.set_id = u.set_id AND s.sq_distance IS NOT NULL) AS BIGINT) AS n_scored,
+       CAST((SELECT count(*) FROM scored s WHERE s.set_id = u.set_id AND s.sq_distance >= th.threshold) AS BIGINT) AS n_flagged
+FROM usable u LEFT JOIN th ON th.set_id = u.set_id
+"""

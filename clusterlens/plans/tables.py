@@ -76,3 +76,61 @@ def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and 99th percentile of every numeric feature in one pass (rank error 0.001)."""
     return T.approx_quantiles(read_table(spark, data_dir, "conn_records"), NUMERIC, (0.5, 0.99), 0.001)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) ---------------------
+def _bad(col: str) -> str:
+    if col in CATEGORICAL:
+        return f"({col} IS NULL)"
+    # DuckDB can fold isnan() on parquet columns to false from column statistics; the text form is exact.
+    return f"({col} IS NULL OR lower(CAST({col} AS VARCHAR)) LIKE '%nan%')"
+
+
+_FIT_ORDER = [c for c in STORED_COLUMNS if c in NUMERIC or c in CATEGORICAL]
+
+LABEL_DISTRIBUTION_SQL = """
+SELECT label,
+       CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM conn_records) AS share
+FROM conn_records
+GROUP BY label
+"""
+
+LABEL_ENTROPY_SQL = """
+WITH c AS (SELECT label, CAST(count(*) AS DOUBLE) AS n FROM conn_records WHERE label IS NOT NULL GROUP BY label),
+     t AS (SELECT sum(n) AS total, count(*) AS labels FROM c)
+SELECT CAST(coalesce(t.total, 0) AS BIGINT) AS n_rows,
+       CAST(t.labels AS BIGINT) AS n_labels,
+       coalesce(greatest((SELECT -sum(n / t.total * ln(n / t.total)) FROM c), 0.0), 0.0) AS entropy
+FROM t
+"""
+
+KEYED_SAMPLE_SQL = """
+SELECT * FROM conn_records
+WHERE ('0x' || substr(md5('42:' || CAST(conn_id AS VARCHAR)), 1, 8))::UBIGINT < 42949673
+"""
+
+DEDUPE_CONNECTIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY conn_id ORDER BY ingest_ts) AS rn FROM conn_records
+) WHERE rn = 1
+"""
+
+UNSEEN_CATEGORY_REPORT_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{c}' AS column_name, l.{c} AS value, CAST(count(*) AS BIGINT) AS n_rows, min(l.ts) AS first_ts
+FROM live_conns l
+WHERE l.{c} IS NOT NULL AND l.{c} NOT IN (SELECT {c} FROM conn_records WHERE {c} IS NOT NULL)
+GROUP BY l.{c}
+"""
+    for c in CATEGORICAL
+)
+
+QUARANTINE_UNFIT_ROWS_SQL = (
+    "SELECT conn_id, ingest_ts, CASE "
+    + " ".join(f"WHEN {_bad(c)} THEN '{c}'" for c in _FIT_ORDER)
+    + " END AS first_bad_column, CAST("
+    + " + ".join(f"CASE WHEN {_bad(c)} THEN 1 ELSE 0 END" for c in _FIT_ORDER)
+    + " AS INTEGER) AS n_bad FROM conn_records WHERE "
+    + " OR ".join(_bad(c) for c in _FIT_ORDER)
+)
