@@ -72,17 +72,18 @@ def load_centre_sets(
 ) -> dict[int, np.ndarray]:
     """Collect usable centre sets to the driver as ``{set_id: k x dim array}``.
 
-    The collected size is checked first; a model too large to ship to every
-    task is an error, not a silent truncation.
+    At most one row past the size limit is ever collected; a model too large to
+    ship to every task is an error, not a silent truncation.
     """
     rows = usable_centre_rows(centre_sets, dim)
     if set_ids is not None:
         rows = rows.filter(F.col("set_id").isin([int(s) for s in set_ids]))
-    size = rows.agg(F.count(F.lit(1)).alias("n")).first()["n"]
-    if size * dim > max_values:
-        raise ValueError(f"{size} centres of {dim} values exceed the limit of {max_values} values")
+    limit = max_values // max(dim, 1)
+    collected = rows.select("set_id", "cluster", "center").limit(limit + 1).collect()
+    if len(collected) > limit:
+        raise ValueError(f"more than {limit} centres of {dim} values: over the limit of {max_values} values")
     out: dict[int, list[tuple[int, list[float]]]] = {}
-    for r in rows.select("set_id", "cluster", "center").collect():
+    for r in collected:
         out.setdefault(int(r["set_id"]), []).append((int(r["cluster"]), list(r["center"])))
     return {
         s: np.asarray([c for _, c in sorted(v, key=lambda t: t[0])], dtype=np.float64)
