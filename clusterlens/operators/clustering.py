@@ -18,10 +18,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clusterlens.operators.scoring import _with_nearest
+from clusterlens.functions.nearest import nearest_rows
 from clusterlens.session import spread
 
 
@@ -92,47 +93,33 @@ def lloyd(
     than ``tol`` (Euclidean), or after ``max_iter`` rounds.  ``costs[r]`` is the
     total squared distance at the start of round r+1.  ``df`` holds only
     complete rows; it is cached for the length of the run.
+
+    A round is one pass: each partition assigns its rows in NumPy and keeps,
+    per (set, cluster), the row count, the sum of squared distances and the
+    coordinate sums; those partial sums (k rows per set and partition) are
+    added up with a grouped aggregate.
     """
-    data = spread(df.select(*[F.col(f"`{f}`").cast("double").alias(f) for f in features])).persist()
+    d = len(features)
+    data = spread(df.select(*[F.col(f"`{f}`").cast("double").alias(f"__f{i}") for i, f in enumerate(features)])).persist()
     try:
         current = {s: np.asarray(c, dtype=np.float64).copy() for s, c in starts.items()}
         state = {s: LloydResult(c.copy(), 0, [], [], np.zeros(c.shape[0], dtype=np.int64)) for s, c in current.items()}
         active = set(current)
-        d = len(features)
         while active:
-            models = {s: current[s] for s in sorted(active)}
-            # Keep the features next to each model's assignment, then aggregate per (model, cluster).
-            staged = data.select(*[F.col(f"`{f}`") for f in features])
-            scored, names = _with_nearest(staged, list(features), models, features, vectorised=True)
-            parts = [
-                F.struct(F.lit(int(s)).alias("m"), F.col(cl).alias("cluster"), F.col(di).alias("dist"))
-                for s, (cl, di) in names.items()
-            ]
-            long = scored.select(*[F.col(f"`{f}`") for f in features], F.inline(F.array(*parts)))
-            sums = ", ".join(f"avg(`{f}`) AS a{i}" for i, f in enumerate(features))
-            agg = (
-                long.groupBy("m", "cluster")
-                .agg(F.count(F.lit(1)).alias("n"), F.sum("dist").alias("cost"), F.expr(f"struct({sums})").alias("mean"))
-                .collect()
-            )
-            per: dict[int, list] = {}
-            for r in agg:
-                per.setdefault(int(r["m"]), []).append(r)
+            models = {int(s): current[s].copy() for s in sorted(active)}
+            sums = _round_sums(data, models, d)
             for s in list(active):
-                rows = per.get(s, [])
-                cost = float(sum(r["cost"] or 0.0 for r in rows))
+                st = state[s]
+                k = current[s].shape[0]
+                counts, cost, coords = sums.get(s, (np.zeros(k), 0.0, np.zeros((k, d))))
                 new = current[s].copy()
-                sizes = np.zeros(new.shape[0], dtype=np.int64)
-                for r in rows:
-                    i = int(r["cluster"])
-                    sizes[i] = int(r["n"])
-                    new[i] = [r["mean"][f"a{j}"] for j in range(d)]
+                filled = counts > 0
+                new[filled] = coords[filled] / counts[filled, None]
                 move = float(np.sqrt(((new - current[s]) ** 2).sum(axis=1)).max()) if new.size else 0.0
-                st = state[s]
-                st.costs.append(cost)
+                st.costs.append(float(cost))
                 st.moves.append(move)
                 st.rounds += 1
-                st.sizes = sizes
+                st.sizes = counts.astype(np.int64)
                 current[s] = new
                 st.centres = new
                 if move <= tol or st.rounds >= max_iter:
@@ -142,6 +129,45 @@ def lloyd(
         data.unpersist()
 
 
+def _round_sums(data: DataFrame, models: dict[int, np.ndarray], d: int) -> dict[int, tuple[np.ndarray, float, np.ndarray]]:
+    """Per model: (rows per cluster, total squared distance, coordinate sums per cluster).
+
+    Partials leave each partition in long form, one value per (model, cluster,
+    slot): slot -1 is the row count, -2 the squared distance, 0..d-1 the
+    coordinate sums.  A grouped sum with partial aggregation adds them up.
+    """
+
+    def partial(batches):
+        acc = {m: np.zeros((c.shape[0], d + 2)) for m, c in models.items()}
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=np.float64)
+            for m, c in models.items():
+                cluster, dist, _ = nearest_rows(x, c)
+                a = acc[m]
+                a[:, d] += np.bincount(cluster, minlength=c.shape[0])
+                a[:, d + 1] += np.bincount(cluster, weights=dist, minlength=c.shape[0])
+                np.add.at(a[:, :d], cluster, x)
+        for m, a in acc.items():
+            k = a.shape[0]
+            slots = np.concatenate([np.arange(d), [-1, -2]])
+            yield pd.DataFrame(
+                {
+                    "m": np.full(k * (d + 2), m, dtype=np.int64),
+                    "cluster": np.repeat(np.arange(k, dtype=np.int32), d + 2),
+                    "slot": np.tile(slots, k).astype(np.int32),
+                    "v": a.reshape(-1),
+                }
+            )
+
+    parts = data.mapInPandas(partial, "m bigint, cluster int, slot int, v double")
+    summed = parts.groupBy("m", "cluster", "slot").agg(F.sum("v").alias("v")).collect()
+    out = {m: np.zeros((c.shape[0], d + 2)) for m, c in models.items()}
+    for r in summed:
+        j = int(r["slot"])
+        out[int(r["m"])][int(r["cluster"]), d if j == -1 else d + 1 if j == -2 else j] = r["v"]
+    return {m: (a[:, d], float(a[:, d + 1].sum()), a[:, :d]) for m, a in out.items()}
+
+
 def fit_kmeans_formula(
     df: DataFrame, formula: str = "~ .", k: int = 100, max_iter: int = 40, seed: int = 42, tol: float = 1e-4
 ) -> KMeansFit:
