@@ -20,13 +20,6 @@ def entropy_of_counts(count: Column) -> Column:
     return F.coalesce(F.greatest(h, F.lit(0.0)), F.lit(0.0))
 
 
-def weighted_entropy(n_c: Column, h_c: Column) -> Column:
-    """Aggregate over clusters: sum(n_c * H_c) / sum(n_c), 0 when empty."""
-    total = F.sum(n_c.cast("double"))
-    w = F.sum(n_c.cast("double") * h_c) / total
-    return F.coalesce(F.greatest(w, F.lit(0.0)), F.lit(0.0))
-
-
 def keyed_hash_fraction(key: Column, seed: int = 42) -> Column:
     """Unsigned 32-bit value of the first 8 hex digits of md5('<seed>:<key>').
 

@@ -106,12 +106,3 @@ def centre_table(centre_sets: DataFrame, features: Sequence[str] = NUMERIC) -> D
         F.element_at(names, F.col("position") + 1).alias("feature"),
         F.col("value").cast("double").alias("value"),
     )
-
-
-def centres_long(centres: np.ndarray, features: Sequence[str]) -> list[tuple[int, int, str, float]]:
-    """(cluster, position, feature, value) tuples of a driver-side centre array."""
-    return [
-        (int(i), int(j), features[j], float(centres[i, j]))
-        for i in range(centres.shape[0])
-        for j in range(centres.shape[1])
-    ]
