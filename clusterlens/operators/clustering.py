@@ -2,7 +2,7 @@
 
 MLlib's ``KMeans`` is the production fitter.  Its seeding depends on the
 partitioning, so two runs on differently split data may differ; results are
-therefore judged by properties (sizes, nearest-centre law), not by value.
+therefore checked by properties (sizes, nearest-centre law), not by value.
 
 :func:`lloyd` is the repeatable fitter for given starting centres.  Each round
 is one distributed pass: rows are assigned to the nearest centre (centres are
