@@ -19,6 +19,7 @@ micro-batch land exactly once:
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -42,14 +43,46 @@ def _ship_by_value() -> None:
 _ship_by_value()
 
 
-def start_append(df: DataFrame, sink: str, checkpoint: str, name: str | None = None, trigger: dict | None = None) -> StreamingQuery:
-    """Append a stream to a parquet sink with exactly-once file commits."""
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a query with ``n`` shuffle (and state) partitions.
+
+    A streaming query copies the session settings when it starts and keeps its
+    state partition count for life (it is stored in the checkpoint), so the
+    setting is only changed for the duration of ``start()``.
+    """
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def start_append(
+    df: DataFrame,
+    sink: str,
+    checkpoint: str,
+    name: str | None = None,
+    trigger: dict | None = None,
+    state_partitions: int | None = None,
+) -> StreamingQuery:
+    """Append a stream to a parquet sink with exactly-once file commits.
+
+    ``state_partitions`` sizes a stateful query's state store (default: the
+    session's shuffle partitions); it cannot change after the first start.
+    """
     writer = df.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(sink)
+    with _state_partitions(df.sparkSession, state_partitions):
+        return writer.start(sink)
 
 
 # First arrival per key -----------------------------------------------------------
@@ -119,7 +152,9 @@ def hourly_counts(scored: DataFrame, ts: str = "ts", lateness: str = "4 days") -
     )
 
 
-def start_versioned(df: DataFrame, sink: str, checkpoint: str, output_mode: str = "update") -> StreamingQuery:
+def start_versioned(
+    df: DataFrame, sink: str, checkpoint: str, output_mode: str = "update", state_partitions: int | None = None
+) -> StreamingQuery:
     """Write each micro-batch's rows to ``<sink>/batch_id=<id>``.
 
     A replayed batch overwrites its own folder, so every batch lands once.
@@ -129,7 +164,9 @@ def start_versioned(df: DataFrame, sink: str, checkpoint: str, output_mode: str
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
 
-    return df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write).start()
+    writer = df.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(write)
+    with _state_partitions(df.sparkSession, state_partitions):
+        return writer.start()
 
 
 def read_versioned(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
