@@ -29,10 +29,12 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: type, rows, nulls, NaN, distinct values and numeric range.
 
     Counts and ranges come from one aggregation pass.  Distinct counts are
-    exact: every value is turned into a (column, value) pair, pairs are
-    de-duplicated with partial aggregation and counted per column, so the
-    shuffle carries each partition's distinct pairs once instead of one copy of
-    every row per column.  NaN counts as one value and -0.0 equals 0.0.
+    exact: every value becomes a (column, value) pair, with the value in a
+    slot of its own type (integral, floating or text) so nothing is formatted
+    as a string that need not be.  Pairs are de-duplicated with partial
+    aggregation and counted per column, so the shuffle carries each
+    partition's distinct pairs once.  Grouping keys treat every NaN as one
+    value and -0.0 as 0.0.
     """
     fields = df.schema.fields
     aggs: list[Column] = [F.count(F.lit(1)).alias("__rows")]
@@ -51,13 +53,20 @@ def profile_columns(df: DataFrame) -> DataFrame:
         else:
             aggs.append(F.lit(None).cast("double").alias(f"lo{i}"))
             aggs.append(F.lit(None).cast("double").alias(f"hi{i}"))
-        value = F.when(c == 0, F.lit(0.0)).otherwise(c) if is_float else c
-        pairs.append(F.struct(F.lit(i).alias("col"), value.cast("string").alias("value")))
+        is_integral = isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+        pairs.append(
+            F.struct(
+                F.lit(i).alias("col"),
+                (c.cast("bigint") if is_integral else F.lit(None).cast("bigint")).alias("l"),
+                (c.cast("double") if is_float else F.lit(None).cast("double")).alias("d"),
+                (F.lit(None).cast("string") if is_integral or is_float else c.cast("string")).alias("s"),
+            )
+        )
     one = df.agg(*aggs)
     distinct = (
         df.select(F.inline(F.array(*pairs)))
-        .filter(F.col("value").isNotNull())
-        .groupBy("col", "value")
+        .filter(F.col("l").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull())
+        .groupBy("col", "l", "d", "s")
         .agg(F.count(F.lit(1)).alias("_n"))
         .groupBy("col")
         .agg(F.count(F.lit(1)).alias("n_distinct"))
