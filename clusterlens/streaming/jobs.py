@@ -106,12 +106,19 @@ def first_per_key(stream: DataFrame, key: str, order: str, retention: str = "30
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(batches), ignore_index=True)
-        if state.exists or rows.empty:
+        seen = state.exists
+        first = None
+        for b in batches:
+            if seen or b.empty:
+                continue
+            if len(b) > 1:
+                b = b.iloc[[int(b[event_ms].to_numpy().argmin())]]
+            if first is None or b[event_ms].iat[0] < first[event_ms].iat[0]:
+                first = b
+        if first is None:
             return
-        first = rows.sort_values(event_ms, kind="stable").head(1)
         state.update((True,))
-        state.setTimeoutTimestamp(int(first[event_ms].iloc[0]) + retention_ms)
+        state.setTimeoutTimestamp(int(first[event_ms].iat[0]) + retention_ms)
         yield first[names]
 
     staged = (
