@@ -410,3 +410,23 @@ def rolling_detector_backtest(spark: SparkSession, data_dir: str, window_days: i
     return spark.createDataFrame(
         out, "day date, n_train bigint, n_scored bigint, threshold double, n_flagged bigint, flagged_share double"
     )
+
+
+def formula_cluster_sizes_k100(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k=100 fitted through the R formula ``~ .`` over the 38 numerics, cluster sizes over all complete records.
+
+    The formula route names features the way the plotting notebook does
+    (every column of the numeric table); the sizes use the exact nearest
+    centre of the fitted model, ties to the lower id.
+    """
+    from clusterlens.operators.clustering import fit_kmeans_formula
+
+    records = read_table(spark, data_dir, "conn_records").filter(complete_condition(NUMERIC))
+    numeric = records.select(*[F.col(f"`{n}`").cast("double").alias(n) for n in NUMERIC])
+    data = prepared(numeric)
+    try:
+        model = fit_kmeans_formula(data, "~ .", k=100, max_iter=40, seed=42, tol=1e-4)
+    finally:
+        data.unpersist()
+    names, table = numeric_table(spark, data_dir)
+    return EV.cluster_sizes(assigned(table, names, model, [])).select("cluster", "n_rows")

@@ -91,3 +91,11 @@ def test_embedding_laws(spark, tiny):
     r = fitted.embedding_clusters_entropy(spark, tiny).first()
     assert 0 <= r["weighted_entropy"] <= math.log(10) + 1e-9
     assert 0 <= r["total_cost"] <= 4 * r["n_rows"]
+
+
+def test_formula_sizes_laws(spark, tiny):
+    records = spark.read.parquet(os.path.join(tiny, "conn_records.parquet"))
+    sizes = fitted.formula_cluster_sizes_k100(spark, tiny)
+    assert sizes.count() <= 100
+    assert sizes.agg(F.sum("n_rows")).first()[0] == records.filter(complete_condition(NUMERIC)).count()
+    assert sizes.filter(F.col("n_rows") <= 0).count() == 0
