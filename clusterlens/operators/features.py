@@ -181,10 +181,10 @@ def fit_features(
     if categorical:
         pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(quote(c)).alias("v")) for c in categorical])
         counts = rows.select(F.inline(pairs)).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-        size = counts.count()
-        if size > MAX_VOCABULARY:
-            raise ValueError(f"{size} categorical values exceed the vocabulary limit {MAX_VOCABULARY}")
-        for r in counts.collect():
+        collected = counts.limit(MAX_VOCABULARY + 1).collect()
+        if len(collected) > MAX_VOCABULARY:
+            raise ValueError(f"more than {MAX_VOCABULARY} categorical values: over the vocabulary limit")
+        for r in collected:
             vocab[r["c"]].append((r["v"], int(r["n"])))
         for c in categorical:
             vocab[c].sort(key=lambda t: (-t[1], t[0]))
