@@ -409,3 +409,27 @@ SELECT u.set_id, th.threshold,
        CAST((SELECT count(*) FROM scored s WHERE s.set_id = u.set_id AND s.sq_distance >= th.threshold) AS BIGINT) AS n_flagged
 FROM usable u LEFT JOIN th ON th.set_id = u.set_id
 """
+
+CLUSTER_LABEL_PURITY_SQL = _SCORED_ROWS_SQL + """,
+cells AS (
+  SELECT set_id, cluster, label, count(*) AS n FROM scored
+  WHERE cluster IS NOT NULL AND label IS NOT NULL GROUP BY set_id, cluster, label),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY set_id, cluster ORDER BY n DESC, label COLLATE "binary") AS rn,
+         sum(n) OVER (PARTITION BY set_id, cluster) AS total
+  FROM cells)
+SELECT set_id, CAST(cluster AS INTEGER) AS cluster, CAST(total AS BIGINT) AS n_labelled, label AS top_label,
+       CAST(n AS BIGINT) AS top_rows, CAST(n AS DOUBLE) / CAST(total AS DOUBLE) AS purity
+FROM ranked WHERE rn = 1
+"""
+
+ANOMALY_LABEL_MIX_SQL = _SCORED_ROWS_SQL + f""",
+ranked AS (
+  SELECT set_id, label, sq_distance, rank() OVER (PARTITION BY set_id ORDER BY sq_distance DESC) AS rk
+  FROM scored WHERE sq_distance IS NOT NULL),
+flagged AS (SELECT set_id, label FROM ranked WHERE rk <= {THRESHOLD_RANK}),
+counts AS (SELECT set_id, label, count(*) AS n FROM flagged GROUP BY set_id, label)
+SELECT set_id, label, CAST(n AS BIGINT) AS n_rows,
+       CAST(n AS DOUBLE) / CAST(sum(n) OVER (PARTITION BY set_id) AS DOUBLE) AS share
+FROM counts
+"""
