@@ -333,27 +333,33 @@ usable AS (
      AND min(cluster) = 0 AND max(cluster) = count(*) - 1 AND count(DISTINCT cluster) = count(*)
 )"""
 
-_SCORED_ROWS_SQL = (
-    "WITH"
-    + _USABLE_SETS_SQL
-    + """,
-c AS (SELECT s.set_id, s.cluster, s.center FROM centroid_sets s JOIN usable u ON s.set_id = u.set_id),
-r AS (SELECT row_number() OVER () AS rid, conn_id, ingest_ts, label, ["""
-    + ", ".join(f"CAST({n} AS DOUBLE)" for n in NUMERIC)
-    + f"""] AS x FROM conn_records),
-good AS (SELECT rid, x FROM r WHERE list_bool_and(list_transform(x, {_FINITE}))),
-d AS (
+def _scored_rows_cte(table: str, prefix: str = "") -> str:
+    """CTEs ending in ``<prefix>scored``: every row of ``table`` per usable set with its
+    nearest centre (ties to the lowest id) and squared distance, null when unscorable."""
+    return (
+        f"{prefix}r AS (SELECT row_number() OVER () AS rid, conn_id, ingest_ts, label, ["
+        + ", ".join(f"CAST({n} AS DOUBLE)" for n in NUMERIC)
+        + f"""] AS x FROM {table}),
+{prefix}good AS (SELECT rid, x FROM {prefix}r WHERE list_bool_and(list_transform(x, {_FINITE}))),
+{prefix}d AS (
   SELECT g.rid, c.set_id, c.cluster,
          list_sum(list_transform(list_zip(g.x, c.center), lambda p: (p[1] - p[2]) * (p[1] - p[2]))) AS dist
-  FROM good g CROSS JOIN c),
-best AS (
+  FROM {prefix}good g CROSS JOIN c),
+{prefix}best AS (
   SELECT rid, set_id, cluster, dist FROM (
-    SELECT *, row_number() OVER (PARTITION BY rid, set_id ORDER BY dist, cluster) AS rn FROM d) WHERE rn = 1),
-scored AS (
+    SELECT *, row_number() OVER (PARTITION BY rid, set_id ORDER BY dist, cluster) AS rn FROM {prefix}d) WHERE rn = 1),
+{prefix}scored AS (
   SELECT r.rid, r.conn_id, r.ingest_ts, r.label, u.set_id, b.cluster, b.dist AS sq_distance
-  FROM r CROSS JOIN usable u LEFT JOIN best b ON b.rid = r.rid AND b.set_id = u.set_id)
+  FROM {prefix}r r CROSS JOIN usable u LEFT JOIN {prefix}best b ON b.rid = r.rid AND b.set_id = u.set_id)
 """
-)
+    )
+
+
+_CENTRES_SQL = """,
+c AS (SELECT s.set_id, s.cluster, s.center FROM centroid_sets s JOIN usable u ON s.set_id = u.set_id),
+"""
+
+_SCORED_ROWS_SQL = "WITH" + _USABLE_SETS_SQL + _CENTRES_SQL + _scored_rows_cte("conn_records")
 
 CENTROID_SET_CHECK_SQL = f"""
 SELECT set_id,
@@ -433,3 +439,26 @@ SELECT set_id, label, CAST(n AS BIGINT) AS n_rows,
        CAST(n AS DOUBLE) / CAST(sum(n) OVER (PARTITION BY set_id) AS DOUBLE) AS share
 FROM counts
 """
+
+CLUSTER_DRIFT_LIVE_SQL = (
+    "WITH"
+    + _USABLE_SETS_SQL
+    + _CENTRES_SQL
+    + _scored_rows_cte("conn_records", "train_")
+    + ",\n"
+    + _scored_rows_cte("live_conns", "live_")
+    + """,
+t AS (SELECT set_id, cluster, count(*) AS n FROM train_scored WHERE cluster IS NOT NULL GROUP BY set_id, cluster),
+l AS (SELECT set_id, cluster, count(*) AS n FROM live_scored WHERE cluster IS NOT NULL GROUP BY set_id, cluster),
+grid AS (
+  SELECT c.set_id, CAST(c.cluster AS INTEGER) AS cluster, CAST(coalesce(t.n, 0) AS BIGINT) AS train_rows,
+         CAST(coalesce(l.n, 0) AS BIGINT) AS live_rows
+  FROM c LEFT JOIN t ON t.set_id = c.set_id AND t.cluster = c.cluster
+         LEFT JOIN l ON l.set_id = c.set_id AND l.cluster = c.cluster),
+shares AS (
+  SELECT *, CAST(train_rows AS DOUBLE) / nullif(CAST(sum(train_rows) OVER (PARTITION BY set_id) AS DOUBLE), 0) AS train_share,
+            CAST(live_rows AS DOUBLE) / nullif(CAST(sum(live_rows) OVER (PARTITION BY set_id) AS DOUBLE), 0) AS live_share
+  FROM grid)
+SELECT set_id, cluster, train_rows, live_rows, train_share, live_share, live_share - train_share AS shift FROM shares
+"""
+)
