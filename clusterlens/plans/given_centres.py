@@ -337,7 +337,7 @@ def _scored_rows_cte(table: str, prefix: str = "") -> str:
     """CTEs ending in ``<prefix>scored``: every row of ``table`` per usable set with its
     nearest centre (ties to the lowest id) and squared distance, null when unscorable."""
     return (
-        f"{prefix}r AS (SELECT row_number() OVER () AS rid, conn_id, ingest_ts, label, ["
+        f"{prefix}r AS (SELECT row_number() OVER () AS rid, conn_id, ingest_ts, ts, src_host, label, ["
         + ", ".join(f"CAST({n} AS DOUBLE)" for n in NUMERIC)
         + f"""] AS x FROM {table}),
 {prefix}good AS (SELECT rid, x FROM {prefix}r WHERE list_bool_and(list_transform(x, {_FINITE}))),
@@ -349,7 +349,7 @@ def _scored_rows_cte(table: str, prefix: str = "") -> str:
   SELECT rid, set_id, cluster, dist FROM (
     SELECT *, row_number() OVER (PARTITION BY rid, set_id ORDER BY dist, cluster) AS rn FROM {prefix}d) WHERE rn = 1),
 {prefix}scored AS (
-  SELECT r.rid, r.conn_id, r.ingest_ts, r.label, u.set_id, b.cluster, b.dist AS sq_distance
+  SELECT r.rid, r.conn_id, r.ingest_ts, r.ts, r.src_host, r.label, u.set_id, b.cluster, b.dist AS sq_distance
   FROM {prefix}r r CROSS JOIN usable u LEFT JOIN {prefix}best b ON b.rid = r.rid AND b.set_id = u.set_id)
 """
     )
