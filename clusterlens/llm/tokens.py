@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker process remembers before it starts afresh, and their longest length.
-KNOWN_WORDS, KNOWN_LENGTH = 1 << 20, 64
+KNOWN_WORDS, KNOWN_LENGTH = 1_500_000, 64
 
 
 class Encoder:
@@ -17,8 +17,9 @@ class Encoder:
 
     ``blanks`` says what the tokenizer does with a blank between two words:
     "dropped", or "leading" if it belongs to the word after it.  Both kinds
-    never build a token across the start of such a unit, so the joined ids are
-    those of the whole text.  Strings of special tokens are ordinary text.
+    never build a token across the start of such a unit, nor across the full
+    stop or comma after a word, so the joined ids are those of the whole text.
+    Strings of special tokens are ordinary text.
     """
 
     def __init__(self, path: str, blanks: str):
@@ -26,31 +27,49 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.lead = {"dropped": "", "leading": " "}[blanks]
+        self.marks = dict(zip(".,", self.library([".", ","])))
+        upper, lower = self.library(["A", "a"])
+        self.folds = upper == lower
         self.known: dict[str, bytes] = {}
 
     def library(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids straight from the library."""
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: set[str]) -> None:
+        """Remember the ids of new words; a mark at a word's end and its case cost nothing extra."""
+        known, stems = self.known, {}
+        for word in words:
+            stem = word[:-1] if word[-1:] in self.marks and word[-2:-1].isalpha() else word
+            stems[word] = stem.lower() if self.folds and stem.isascii() else stem
+        new = [s for s in set(stems.values()) if s not in known]
+        known.update(zip(new, self.library([s if s[:1] == "\n" else self.lead + s for s in new])))
+        for word, stem in stems.items():
+            if word != stem:
+                cut = word[-1:] in self.marks and word[-2:-1].isalpha()
+                known[word] = known[stem] + (self.marks[word[-1]] if cut else b"")
 
     def encode(self, text: bytes | None) -> bytes:
         """Ids of a UTF-8 text as little-endian 32-bit numbers (none for null)."""
         if not text:
             return b""
         body = text.decode("utf-8", "replace")
-        if self.lead and "  " in body:  # a run of blanks can be one token
+        flat = body.replace("\n", " ")
+        if self.lead and " ".join(body.split()) != flat:  # a run of white space can be one token
             return self.library([body])[0]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        first, *rest = body.split(" ")
-        known = self.known
-        new = list({w for w in rest if w not in known})
-        known.update(zip(new, self.library([self.lead + w for w in new])))
-        ids = self.library([first])[0] + b"".join([known[w] for w in rest])
-        for word in new:
-            if len(word) > KNOWN_LENGTH:
-                del known[word]
-        return ids
+        words = (body.replace("\n", " \n") if self.lead else flat).split(" ")
+        start = self.library([words.pop(0)])[0] if self.lead else b""
+        found = list(map(self.known.get, words))
+        if None in found:
+            new = {w for w, ids in zip(words, found) if ids is None}
+            self.learn(new)
+            found = [self.known[w] if ids is None else ids for w, ids in zip(words, found)]
+            for word in new:
+                if len(word) > KNOWN_LENGTH:
+                    del self.known[word]
+        return start + b"".join(found)
 
 
 @lru_cache(maxsize=2)
