@@ -1,7 +1,7 @@
 """Token ids in Arrow files of equal-length sequences, for random access without copies.
 
 A file holds record batches of two fixed-size-list columns, ``tokens`` and
-``mask`` (1 for a token, 0 for padding after the last one).  All batches but
+``mask`` (true for a token, false for padding after the last one).  All batches but
 the last have the same number of sequences, so sequence ``i`` is found by
 division.  A second file beside it lists the documents: key, first token and
 number of tokens.
@@ -36,12 +36,16 @@ def opened(path: str) -> tuple[fs.FileSystem, str]:
 
 
 class SequenceWriter:
-    """Cuts a run of token ids into sequences and writes them in full batches."""
+    """Cuts a run of token ids into sequences and writes them in full batches.
 
-    def __init__(self, path: str, length: int):
+    Ids take two bytes if the vocabulary allows it.
+    """
+
+    def __init__(self, path: str, length: int, vocabulary: int):
         self.length, self.held, self.size = length, [], 0
+        self.type = pa.uint16() if vocabulary <= 1 << 16 else pa.uint32()
         system, name = opened(path)
-        self.schema = pa.schema({"tokens": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length)})
+        self.schema = pa.schema({"tokens": pa.list_(self.type, length), "mask": pa.list_(pa.bool_(), length)})
         self.sink = system.open_output_stream(name)
         self.file = pa.ipc.new_file(self.sink, self.schema)
 
@@ -57,9 +61,8 @@ class SequenceWriter:
 
     def put(self, ids: np.ndarray) -> None:
         rows = -(-len(ids) // self.length)
-        mask = np.zeros(rows * self.length, np.uint8)
-        mask[: len(ids)] = 1
-        padded = np.zeros(rows * self.length, np.uint32)
+        mask = np.arange(rows * self.length) < len(ids)
+        padded = np.zeros(rows * self.length, self.type.to_pandas_dtype())
         padded[: len(ids)] = ids
         lists = [pa.FixedSizeListArray.from_arrays(pa.array(x), self.length) for x in (padded, mask)]
         self.file.write_batch(pa.RecordBatch.from_arrays(lists, schema=self.schema))
@@ -82,18 +85,16 @@ class TokenFile:
             reader = pa.ipc.open_file(listed)
             self.documents = pa.Table.from_batches([reader.get_batch(i) for i in range(reader.num_record_batches)], reader.schema)
 
-    def sequence(self, i: int) -> tuple[np.ndarray, np.ndarray]:
+    def sequence(self, i: int) -> tuple[np.ndarray, pa.BooleanArray]:
         """Tokens and mask of sequence ``i``, as views of the file."""
         batch = self.file.get_batch(i // BATCH)
-        tokens, mask = (batch.column(c)[i % BATCH].values.to_numpy() for c in ("tokens", "mask"))
-        return tokens, mask
+        return batch.column("tokens")[i % BATCH].values.to_numpy(), batch.column("mask")[i % BATCH].values
 
     def tokens(self) -> Iterator[np.ndarray]:
         """All token ids in order, one batch at a time, without the padding."""
         for i in range(self.file.num_record_batches):
             batch = self.file.get_batch(i)
-            tokens, mask = (batch.column(c).flatten().to_numpy() for c in ("tokens", "mask"))
-            yield tokens[: int(np.count_nonzero(mask))]
+            yield batch.column("tokens").flatten().to_numpy()[: batch.column("mask").flatten().true_count]
 
 
 def write_token_files(
@@ -121,7 +122,7 @@ def write_token_files(
         opened(folder)[0].create_dir(opened(folder)[1])
         system, name = opened(path)
         schema = pa.schema({"key": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64()})
-        sequences, at = SequenceWriter(path, length), 0
+        sequences, at = SequenceWriter(path, length, encoder(tokenizer, blanks).tokenizer.get_vocab_size()), 0
         with system.open_output_stream(name + ".documents") as sink, pa.ipc.new_file(sink, schema) as documents:
             for batch in batches:
                 for part in slices(batch, 1):
@@ -158,6 +159,7 @@ def read_documents(spark: SparkSession, files: list[tuple[str, int]], key: str =
                 ends = (file.documents["start"].to_numpy() + file.documents["n_tokens"].to_numpy()).tolist()
                 sums, crc, at = [], 0, 0
                 for ids in file.tokens():
+                    ids = ids.astype("<u4")
                     used = 0
                     while len(sums) < len(ends) and ends[len(sums)] <= at + len(ids):
                         cut = ends[len(sums)] - at
