@@ -168,8 +168,10 @@ def repeated_spans(df: DataFrame) -> DataFrame:
     shared = found.groupBy("phrase").agg(
         F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("varied"), (F.min("key") != F.max("key")).alias("spread")
     )
-    shared = stored(found.join(shared.where("spread").drop("spread"), "phrase"), "shared-segments")
-    first = shared.groupBy("phrase", "content").agg(F.min("key").alias("first"))
+    # Written first, so that each join shuffles both of its sides and Spark can split a frequent phrase.
+    phrases = stored(shared.where("spread").drop("spread"), "phrases")
+    shared = stored(found.join(phrases, "phrase"), "shared-segments")
+    first = stored(shared.groupBy("phrase", "content").agg(F.min("key").alias("first")), "first-segments")
     placed = stored(shared.join(first, ["phrase", "content"]), "placed-segments")
     copies = placed.where("key > first").select("key", "start", (F.col("start") + F.col("windows") + WINDOW - 1).alias("end"))
 
