@@ -9,8 +9,7 @@ micro-batch land exactly once:
 * per-key first-arrival (de-duplication, alerts) keeps the keys it has emitted
   in the state store, via ``applyInPandasWithState``, so copies that arrive
   hours later in other micro-batches are dropped;
-* hourly counts are a windowed aggregation with a watermark on event time;
-  updated windows are written per batch id (a replayed batch overwrites its
+* hourly counts are a windowed aggregation over event time; updated windows are written per batch id (a replayed batch overwrites its
   own output), and readers take each window's latest version;
 * landing-line ingest parses each micro-batch with the batch parser and
   writes accepted rows and quarantined lines per batch id.
@@ -43,24 +42,31 @@ def _ship_by_value() -> None:
 _ship_by_value()
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 @contextmanager
 def _state_partitions(spark: SparkSession, n: int | None):
     """Start a query with ``n`` shuffle (and state) partitions.
 
     A streaming query copies the session settings when it starts and keeps its
     state partition count for life (it is stored in the checkpoint), so the
-    setting is only changed for the duration of ``start()``.
+    settings are only changed for the duration of ``start()``.  The state is kept
+    on the executors' disks rather than in their memory.
     """
     if n is None:
         yield
         return
-    key = "spark.sql.shuffle.partitions"
-    old = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    settings = {"spark.sql.shuffle.partitions": str(n), STATE_STORE: ON_DISK}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, old)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def start_append(
@@ -86,70 +92,41 @@ def start_append(
 
 
 # First arrival per key -----------------------------------------------------------
-def first_per_key(stream: DataFrame, key: str, order: str, retention: str = "30 days") -> DataFrame:
+def first_per_key(stream: DataFrame, key: str, order: str) -> DataFrame:
     """Emit each key once, from its earliest row by ``order``; later copies are dropped.
 
-    The emitted keys live in the state store (checkpointed, so a restart
-    remembers them).  Within a micro-batch the earliest copy wins; copies in
-    later micro-batches find the key already emitted.  A key's state expires
-    once the watermark (latest ``order`` seen minus ``retention``) has passed
-    its first arrival plus ``retention``, which bounds the state; a copy
-    re-sent later than that would be emitted again.
+    The emitted keys live in the state store for good (checkpointed, so a
+    restart remembers them), and no row is dropped for its age.  Within a
+    micro-batch the earliest copy wins; copies in later micro-batches find the
+    key already emitted.  State grows by one flag for each key, so start the
+    query with ``state_partitions``, which also keeps its state on disk.
     """
     schema = stream.schema
-    names = [f.name for f in schema.fields]
-    # Watermarks need an instant; an NTZ wall-clock column is read in the session zone.
-    event, event_ms = "__event_time", "__event_ms"
-    retention_ms = _interval_ms(stream.sparkSession, retention)
 
     def emit_first(key_value: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        seen = state.exists
-        first = None
+        seen, first = state.exists, None
         for b in batches:
             if seen or b.empty:
                 continue
-            if len(b) > 1:
-                b = b.iloc[[int(b[event_ms].to_numpy().argmin())]]
-            if first is None or b[event_ms].iat[0] < first[event_ms].iat[0]:
+            b = b.sort_values(order, kind="stable").head(1) if len(b) > 1 else b
+            if first is None or b[order].iat[0] < first[order].iat[0]:
                 first = b
-        if first is None:
-            return
-        state.update((True,))
-        state.setTimeoutTimestamp(int(first[event_ms].iat[0]) + retention_ms)
-        yield first[names]
-
-    staged = (
-        stream.withColumn(event, F.col(order).cast("timestamp"))
-        .withColumn(event_ms, F.unix_millis(F.col(event)))
-        .withWatermark(event, retention)
-    )
-    return staged.groupBy(key).applyInPandasWithState(
-        emit_first, schema, "emitted boolean", "append", GroupStateTimeout.EventTimeTimeout
-    )
-
+        if first is not None:
+            state.update((True,))
+            yield first
 
-def _interval_ms(spark: SparkSession, interval: str) -> int:
-    """Milliseconds in an interval such as '30 days'."""
-    row = spark.sql(f"SELECT CAST(unix_millis(TIMESTAMP'1970-01-01 00:00:00 UTC' + INTERVAL {interval}) AS BIGINT) AS ms").first()
-    return int(row["ms"])
+    return stream.groupBy(key).applyInPandasWithState(emit_first, schema, "emitted boolean", "append", GroupStateTimeout.NoTimeout)
 
 
 # Windowed counts -----------------------------------------------------------------
-def hourly_counts(scored: DataFrame, ts: str = "ts", lateness: str = "4 days") -> DataFrame:
-    """Rows, scored rows and anomalies per event-time hour, late rows included up to ``lateness``.
+def hourly_counts(scored: DataFrame, ts: str = "ts") -> DataFrame:
+    """Rows, scored rows and anomalies per event-time hour, however late a row comes.
 
-    ``ts`` may be a wall-clock (NTZ) column; windows are taken on it read in
-    the session time zone, which should be UTC or a whole-hour offset so that
-    hour windows fall on wall-clock hours.
+    A wall-clock (NTZ) column is windowed as it stands, in any session time
+    zone.  The state is one row for each hour, so nothing ever has to expire.
     """
-    event = "__event_time"
     return (
-        scored.withColumn(event, F.col(ts).cast("timestamp"))
-        .withWatermark(event, lateness)
-        .groupBy(F.window(event, "1 hour").alias("w"))
+        scored.groupBy(F.window(ts, "1 hour").alias("w"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count("sq_distance").alias("n_scored"),

@@ -97,3 +97,26 @@ def test_text_landing_stream_matches_batch(spark, scratch, tiny):
     assert streamed.count() == expected.count() > 0
     assert streamed.exceptAll(expected).count() == 0
     assert batch.count() == sum(len(v) for _, v in sorted(files.items())[:3])
+
+
+def test_copy_after_forty_days_is_not_emitted_again(spark, scratch):
+    src, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(spark, src, "b0", [(1, "2026-05-04 00:00:00.000002", "2026-05-04 00:00:00", 2.0), (1, "2026-05-04 00:00:00.000001", "2026-05-04 00:00:00", 1.0)])
+    _land(spark, src, "b1", [(9, "2026-06-12 00:00:00", "2026-06-12 00:00:00", 9.0)])
+    _land(spark, src, "b2", [(1, "2026-06-13 00:00:00", "2026-05-04 00:00:00", 5.0), (2, "2026-05-01 00:00:00", "2026-05-01 00:00:00", 3.0)])
+    _run(spark, src, lambda s: jobs.first_per_key(s, "conn_id", "ingest_ts"), sink, ckpt)
+    got = sorted((r["conn_id"], r["x"]) for r in spark.read.parquet(sink).collect())
+    assert got == [(1, 1.0), (2, 3.0), (9, 9.0)]
+
+
+def test_hours_in_a_half_hour_zone(spark, scratch):
+    rows = [(1, "2026-05-04 10:00:00", "2026-05-04 09:10:00", 1.0), (2, "2026-05-04 10:00:00", "2026-05-04 09:50:00", 1.0)]
+    _land(spark, scratch, "b0", rows)
+    scored = S.flag_anomalies(S.assign_clusters(spark.read.parquet(f"{scratch}/b0"), np.array([[0.0]]), ["x"]), 50.0)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        got = [(str(r["window_start"]), r["n_rows"]) for r in jobs.hourly_counts(scored).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == [("2026-05-04 09:00:00", 2)]
