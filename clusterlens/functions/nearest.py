@@ -45,16 +45,18 @@ _ship_by_value()
 def nearest_rows(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nearest centre of each row of ``x``.
 
-    Returns (cluster, sq_distance, ok) where ``ok`` marks rows whose values are
-    all finite; cluster and distance are undefined elsewhere.
+    Returns (cluster, sq_distance, ok) where ``ok`` marks rows without NaN;
+    cluster and distance are undefined elsewhere.  A row with an infinite value
+    is infinitely far from every centre, so the first one is its nearest.
     """
     n, d = x.shape
-    ok = np.isfinite(x).all(axis=1)
+    ok = ~np.isnan(x).any(axis=1)
+    finite = np.isfinite(x).all(axis=1)
     cluster = np.zeros(n, dtype=np.int64)
-    dist = np.zeros(n, dtype=np.float64)
-    if not ok.any():
+    dist = np.where(finite, 0.0, np.inf)
+    if not finite.any():
         return cluster, dist, ok
-    xs = x[ok]
+    xs = x[finite]
     xx = np.einsum("ij,ij->i", xs, xs)
     cc = np.einsum("ij,ij->i", centres, centres)
     approx = xx[:, None] - 2.0 * (xs @ centres.T) + cc[None, :]
@@ -68,8 +70,8 @@ def nearest_rows(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     first = np.ones(len(order), dtype=bool)
     first[1:] = cand_r[order][1:] != cand_r[order][:-1]
     pick = order[first]
-    cluster[ok] = cand_c[pick]
-    dist[ok] = exact[pick]
+    cluster[finite] = cand_c[pick]
+    dist[finite] = exact[pick]
     return cluster, dist, ok
 
 

@@ -22,6 +22,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from clusterlens.functions.distance import double_literal, quote
 from clusterlens.operators.tables import fit_condition
@@ -154,6 +155,11 @@ class FeatureModel:
         )
 
 
+def numeric_features(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
+    """All numeric columns of a table but the excluded ones, in table order."""
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType) and f.name not in exclude]
+
+
 def fitting_rows(df: DataFrame, numeric: Sequence[str] = NUMERIC, categorical: Sequence[str] = CATEGORICAL) -> DataFrame:
     """Rows usable for fitting: finite numerics and non-null categoricals."""
     return df.filter(fit_condition(numeric, categorical))

@@ -30,6 +30,9 @@ from clusterlens.functions.nearest import nearest_centre_vectorised
 from clusterlens.schema import NUMERIC
 from clusterlens.session import spread
 
+#: Parts of a group that are ranked on their own before the group as a whole.
+RANKED_PARTS = 256
+
 
 def stage_doubles(
     df: DataFrame, keep: Sequence[str], features: Sequence[str | Column], fill: bool = False
@@ -136,12 +139,27 @@ def distance_ranks(scored: DataFrame, n: int, by: Sequence[str] = ("set_id",)) -
     those with a distance at least the n-th largest (all rows when fewer than n
     are scored).  Null distances never rank.
     """
-    w = Window.partitionBy(*by).orderBy(F.col("sq_distance").desc())
-    return (
-        scored.filter(F.col("sq_distance").isNotNull())
-        .withColumn("dist_rank", F.rank().over(w))
-        .filter(F.col("dist_rank") <= n)
-    )
+    first = F.rank().over(Window.partitionBy(*by, "__part").orderBy(F.col("sq_distance").desc()))
+    last = F.rank().over(Window.partitionBy(*by).orderBy(F.col("sq_distance").desc()))
+    few = in_parts(scored.filter(F.col("sq_distance").isNotNull())).withColumn("dist_rank", first).filter(F.col("dist_rank") <= n)
+    return few.drop("__part").withColumn("dist_rank", last).filter(F.col("dist_rank") <= n)
+
+
+def in_parts(scored: DataFrame) -> DataFrame:
+    """Rows with a ``__part`` number, to rank within parts of a group before the whole group.
+
+    The last task then sees the best of at most RANKED_PARTS parts, however
+    many input partitions there are.
+    """
+    return scored.withColumn("__part", F.pmod(F.spark_partition_id(), F.lit(RANKED_PARTS)))
+
+
+def reaching(scored: DataFrame, limits: Mapping[int, float], set_col: str = "set_id") -> DataFrame:
+    """Rows whose distance reaches their set's threshold, filtered in place."""
+    limit = F.lit(None).cast("double")
+    for s, value in limits.items():
+        limit = F.when(F.col(set_col) == F.lit(int(s)), F.lit(value)).otherwise(limit)
+    return scored.filter(F.col("sq_distance") >= limit)
 
 
 def thresholds(scored: DataFrame, n: int = 100, by: Sequence[str] = ("set_id",)) -> DataFrame:

@@ -10,7 +10,7 @@
 
 Fits run over a feature table that is prepared once and cached for the fit.
 Models and sweep progress are stored under the session's shared work folder,
-keyed by the input folder, so later jobs reuse them instead of refitting.
+keyed by the input table's files, so later jobs reuse them until the table changes.
 """
 
 from __future__ import annotations
@@ -26,11 +26,11 @@ from clusterlens.operators import evaluation as EV
 from clusterlens.operators.clustering import KMeansFit
 from clusterlens.operators.features import FeatureModel, fit_features, fitting_rows
 from clusterlens.operators.projection import project_with_axes, random_matrix
-from clusterlens.operators.scoring import stage_doubles
+from clusterlens.operators.scoring import score_sets, stage_doubles
 from clusterlens.operators.sweeps import FitParams, assigned, fit, prepared, sweep
 from clusterlens.operators.tables import complete_condition
 from clusterlens.schema import CATEGORICAL, NUMERIC, STORED_COLUMNS
-from clusterlens.session import dataset_tag, fresh_work_path, read_table, work_path
+from clusterlens.session import fresh_work_path, input_tag, read_table, saved_table, work_path
 
 FIRST_LOOK = FitParams(max_iter=20, tol=1e-4)
 LONG = FitParams(max_iter=40, tol=1e-5)
@@ -39,6 +39,7 @@ RAW_KS = list(range(20, 101, 20))
 WIDE_KS = list(range(60, 271, 30))
 DETECTOR_K = 180
 THRESHOLD_RANK = 100
+SAMPLED_PER_CLUSTER = 20
 
 _SWEEP_SCHEMA = "k int, n_rows bigint, total_cost double, mean_cost double"
 
@@ -80,18 +81,16 @@ def _save_centres(spark: SparkSession, path: str, model: KMeansFit) -> None:
 def _load_centres(spark: SparkSession, path: str) -> KMeansFit | None:
     import numpy as np
 
-    try:
-        rows = spark.read.parquet(path).orderBy("cluster").collect()
-    except Exception:
-        return None
-    if not rows:
+    stored = saved_table(spark, path)
+    if stored is None:
         return None
+    rows = stored.orderBy("cluster").collect()
     return KMeansFit(np.asarray([r["center"] for r in rows], dtype=np.float64))
 
 
 def _saved_raw_fit(spark: SparkSession, data_dir: str, name: str, k: int, params: FitParams) -> KMeansFit:
     """Load a raw-numeric fit saved under ``name`` for this input, fitting it once if absent."""
-    path = work_path(spark, "models", f"{name}-{dataset_tag(data_dir)}")
+    path = work_path(spark, "models", f"{name}-{input_tag(spark, data_dir, setting=(k, params))}")
     model = _load_centres(spark, path)
     if model is None:
         names, table = numeric_table(spark, data_dir)
@@ -169,11 +168,8 @@ def resumable_entropy_sweep(spark: SparkSession, data_dir: str, state_path: str)
     On a restart the k values already stored under ``state_path`` are skipped,
     so each k is fitted once in total.  The stored rows are the result.
     """
-    done: set[int] = set()
-    try:
-        done = {int(r["k"]) for r in spark.read.parquet(state_path).select("k").distinct().collect()}
-    except Exception:
-        done = set()
+    kept = saved_table(spark, state_path)
+    done = set() if kept is None else {int(r["k"]) for r in kept.select("k").distinct().collect()}
     todo = [k for k in WIDE_KS if k not in done]
     if todo:
         _, names, table = mixed_table(spark, data_dir, keep=["label"])
@@ -192,12 +188,16 @@ def resumable_entropy_sweep(spark: SparkSession, data_dir: str, state_path: str)
 
 def resumable_k_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entropy sweep with its progress kept in the shared work folder."""
-    path = work_path(spark, "sweeps", f"entropy-{dataset_tag(data_dir)}")
+    path = work_path(spark, "sweeps", f"entropy-{input_tag(spark, data_dir, setting=LONG)}")
     return resumable_entropy_sweep(spark, data_dir, path).select("k", "n_rows", "weighted_entropy")
 
 
-def clustering_report(spark: SparkSession, data_dir: str, k: int = DETECTOR_K) -> tuple[DataFrame, DataFrame]:
-    """(entropy sweep, contingency table of the model at ``k``) on mixed features."""
+def clustering_report(spark: SparkSession, data_dir: str, k: int = DETECTOR_K, out: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """(entropy sweep, contingency table of the model at ``k``) on mixed features.
+
+    Both are stored under ``out`` (a new work folder by default), as
+    ``entropy_by_k`` and ``labels_by_cluster``.
+    """
     curve = resumable_k_sweep(spark, data_dir)
     _, names, table = mixed_table(spark, data_dir, keep=["label"])
     data = prepared(table)
@@ -207,6 +207,10 @@ def clustering_report(spark: SparkSession, data_dir: str, k: int = DETECTOR_K) -
         data.unpersist()
     rows = assigned(table, names, model, ["label"])
     cells = EV.contingency(rows).select("cluster", "label", "n_rows")
+    base = out or fresh_work_path(spark, f"report-k{k}")
+    curve.write.parquet(f"{base}/entropy_by_k")
+    cells.write.parquet(f"{base}/labels_by_cluster")
+    curve, cells = (spark.read.parquet(f"{base}/{name}") for name in ("entropy_by_k", "labels_by_cluster"))
     return curve, cells.orderBy("cluster", F.col("n_rows").desc(), F.col("label").asc_nulls_last())
 
 
@@ -218,7 +222,7 @@ def clustering_report_k180(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Anomaly detector -------------------------------------------------------------
 def detector_path(spark: SparkSession, data_dir: str) -> str:
-    return work_path(spark, "detectors", f"conn-k{DETECTOR_K}-{dataset_tag(data_dir)}")
+    return work_path(spark, "detectors", f"conn-k{DETECTOR_K}-{input_tag(spark, data_dir, setting=LONG)}")
 
 
 def fit_detector(spark: SparkSession, records: DataFrame, k: int = DETECTOR_K, rank: int = THRESHOLD_RANK) -> A.Detector:
@@ -247,11 +251,9 @@ def build_anomaly_detector(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_detector(spark: SparkSession, data_dir: str) -> A.Detector:
     """The detector saved for this input, building it first if none is stored."""
     path = detector_path(spark, data_dir)
-    try:
-        return A.Detector.load(spark, path)
-    except Exception:
-        build_anomaly_detector(spark, data_dir)
-        return A.Detector.load(spark, path)
+    if saved_table(spark, path) is None:
+        fit_detector(spark, read_table(spark, data_dir, "conn_records")).save(spark, path)
+    return A.Detector.load(spark, path)
 
 
 def score_live_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,22 +359,25 @@ def sampled_cost_sweep(spark: SparkSession, data_dir: str, fraction: float = 0.0
     """The raw-numeric cost curve fitted on a keyed sample, checked against all records.
 
     Each k is fitted on the sample only (cheap); ``sample_mean_cost`` scores the
-    sample and ``full_mean_cost`` scores every complete record with the same
-    centres in one map-only pass, showing how well the sample stands in.
+    sample and ``full_mean_cost`` every complete record, for all k in one
+    map-only pass, showing how well the sample stands in.  A small table gives a
+    larger share of its rows, so that each cluster has SAMPLED_PER_CLUSTER of
+    them on average.
     """
     names, table = numeric_table(spark, data_dir, keep=["conn_id"])
+    fraction = min(1.0, max(fraction, SAMPLED_PER_CLUSTER * max(RAW_KS) / max(1, table.count())))
     sample = table.filter(keyed_sample_condition(F.col("conn_id"), fraction, seed)).drop("conn_id")
     full = table.drop("conn_id")
     data = prepared(sample)
-    out = []
     try:
-        for k in RAW_KS:
-            km = fit(data, names, k, FIRST_LOOK)
-            s = assigned(data, names, km, []).agg(F.count(F.lit(1)).alias("n"), F.avg("sq_distance").alias("m")).first()
-            f = assigned(full, names, km, []).agg(F.count(F.lit(1)).alias("n"), F.avg("sq_distance").alias("m")).first()
-            out.append((k, int(s["n"]), s["m"], int(f["n"]), f["m"]))
+        models = {k: fit(data, names, k, FIRST_LOOK).centres for k in RAW_KS}
+        costs = [
+            {r["k"]: r for r in score_sets(rows, models, [], names, "k").groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.avg("sq_distance").alias("m")).collect()}
+            for rows in (data, full)
+        ]
     finally:
         data.unpersist()
+    out = [(k, *(x for cost in costs for x in (cost[k]["n"], cost[k]["m"]))) for k in RAW_KS]
     return spark.createDataFrame(
         out, "k int, sample_rows bigint, sample_mean_cost double, full_rows bigint, full_mean_cost double"
     )
@@ -384,28 +389,38 @@ def rolling_detector_backtest(spark: SparkSession, data_dir: str, window_days: i
     Training and new records are taken together by event day (``ts``).  For each
     day with at least ``window_days`` of history, a detector is fitted on the
     previous ``window_days`` days and scores that day's records.  One row per
-    scored day: the training and scored row counts, the threshold, and how many
-    records were flagged (far, or unplaceable such as unseen categories).
+    scored day: the rows fitted on and scored, the threshold, and how many records
+    were flagged (far, or unplaceable such as unseen categories).  A day whose
+    trailing week has no usable record gets no threshold and no flags.
     """
     cols = STORED_COLUMNS
     both = read_table(spark, data_dir, "conn_records").select(*cols).unionByName(
         read_table(spark, data_dir, "live_conns").select(*cols)
-    ).withColumn("__day", F.to_date("ts"))
-    bounds = both.agg(F.min("__day").alias("lo"), F.max("__day").alias("hi")).first()
+    )
+    bounds = both.agg(F.to_date(F.min("ts")).alias("lo"), F.to_date(F.max("ts")).alias("hi")).first()
+
+    def between(start: dt.date, end: dt.date) -> DataFrame:
+        """Records from ``start`` to before ``end``; comparing ``ts`` itself lets Spark skip files."""
+        at = [F.to_timestamp_ntz(F.lit(f"{d} 00:00:00")) for d in (start, end)]
+        return both.filter((F.col("ts") >= at[0]) & (F.col("ts") < at[1]))
+
     if bounds["lo"] is None:
         return spark.createDataFrame([], "day date, n_train bigint, n_scored bigint, threshold double, n_flagged bigint, flagged_share double")
     out = []
     day = bounds["lo"] + dt.timedelta(days=window_days)
     while day <= bounds["hi"]:
-        train = both.filter((F.col("__day") >= F.lit(day - dt.timedelta(days=window_days))) & (F.col("__day") < F.lit(day)))
-        test = both.filter(F.col("__day") == F.lit(day))
+        train = between(day - dt.timedelta(days=window_days), day)
+        test = between(day, day + dt.timedelta(days=1))
+        if fitting_rows(train, NUMERIC, CATEGORICAL).isEmpty():
+            out.append((day, 0, test.count(), None, None, None))
+            day += dt.timedelta(days=1)
+            continue
         det = fit_detector(spark, train, k)
         r = A.score(det, test.select(*cols)).agg(
             F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("is_anomaly"), 1)).alias("f")
         ).first()
-        n_train = train.count()
         n, f = int(r["n"]), int(r["f"])
-        out.append((day, n_train, n, det.threshold, f, f / n if n else None))
+        out.append((day, det.features.n_rows, n, det.threshold, f, f / n if n else None))
         day += dt.timedelta(days=1)
     return spark.createDataFrame(
         out, "day date, n_train bigint, n_scored bigint, threshold double, n_flagged bigint, flagged_share double"

@@ -153,13 +153,23 @@ def threshold_by_rank_given_centres(spark: SparkSession, data_dir: str) -> DataF
             ]
         )
     )
-    return per_set.select("set_id", stacked)
+    every = spark.createDataFrame([(int(s),) for s in _sets(spark, data_dir)], "set_id bigint")
+    return every.join(per_set, "set_id", "left").fillna(0, [f"f{n}" for n in ranks]).select("set_id", stacked)
 
 
 def anomalies_given_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records at or beyond each usable set's threshold, in their stored columns."""
-    scored = scored_records(spark, data_dir, keep=STORED_COLUMNS)
-    return S.distance_ranks(scored, THRESHOLD_RANK).select("set_id", *STORED_COLUMNS, "sq_distance")
+    return _flagged(spark, data_dir, STORED_COLUMNS).select("set_id", *STORED_COLUMNS, "sq_distance")
+
+
+def _flagged(spark: SparkSession, data_dir: str, keep) -> DataFrame:
+    """Records that reach their set's threshold.
+
+    The thresholds come from the distances alone; whole records are then
+    filtered where they are, so none of them is shuffled.
+    """
+    limits = S.thresholds(scored_records(spark, data_dir, keep=[]), THRESHOLD_RANK).collect()
+    return S.reaching(scored_records(spark, data_dir, keep=keep), {r["set_id"]: r["threshold"] for r in limits})
 
 
 def farthest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,8 +180,13 @@ def farthest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     w = Window.partitionBy("set_id").orderBy(
         F.col("sq_distance").desc(), F.col("conn_id").asc(), F.col("ingest_ts").asc()
     )
+    parts = Window.partitionBy("set_id", "__part").orderBy(
+        F.col("sq_distance").desc(), F.col("conn_id").asc(), F.col("ingest_ts").asc()
+    )
+    few = S.in_parts(scored).withColumn("rank", F.row_number().over(parts)).filter(F.col("rank") <= THRESHOLD_RANK)
     return (
-        scored.withColumn("rank", F.row_number().over(w))
+        few.drop("__part")
+        .withColumn("rank", F.row_number().over(w))
         .filter(F.col("rank") <= THRESHOLD_RANK)
         .select("set_id", F.col("rank").cast("int").alias("rank"), "conn_id", "ingest_ts", "sq_distance")
     )
@@ -179,8 +194,7 @@ def farthest_connections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anomaly_label_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label mix of the records each usable set flags."""
-    scored = scored_records(spark, data_dir, keep=["label"])
-    flagged = S.distance_ranks(scored, THRESHOLD_RANK)
+    flagged = _flagged(spark, data_dir, ["label"])
     return E.label_counts(flagged, by=["set_id"]).select("set_id", "label", "n_rows", "share")
 
 
@@ -194,9 +208,10 @@ def approx_anomaly_threshold(spark: SparkSession, data_dir: str, rank_error: flo
     returned distance ranks within ``rank_error * n_scored`` of 100.
     """
     scored = scored_records(spark, data_dir, keep=[]).filter(F.col("sq_distance").isNotNull())
+    every = spark.createDataFrame([(int(s),) for s in _sets(spark, data_dir)], "set_id bigint")
     counts = {r["set_id"]: r["n"] for r in scored.groupBy("set_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not counts:
-        return spark.createDataFrame([], "set_id bigint, n_scored bigint, threshold double")
+        return every.select("set_id", F.lit(0).cast("bigint").alias("n_scored"), F.lit(None).cast("double").alias("threshold"))
     order = sorted(counts)
     fracs = [max(0.0, (counts[s] - (THRESHOLD_RANK - 0.5)) / counts[s]) for s in order]
     accuracy = int(round(10.0 / rank_error))
@@ -207,7 +222,8 @@ def approx_anomaly_threshold(spark: SparkSession, data_dir: str, rank_error: flo
     pos = F.lit(None).cast("int")
     for i, s in enumerate(order):
         pos = F.when(F.col("set_id") == F.lit(int(s)), F.lit(i + 1)).otherwise(pos)
-    return sketch.select("set_id", "n_scored", F.element_at("q", pos).alias("threshold"))
+    found = sketch.select("set_id", "n_scored", F.element_at("q", pos).alias("threshold"))
+    return every.join(found, "set_id", "left").fillna(0, ["n_scored"])
 
 
 def score_live_given_centres(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,12 @@ from clusterlens.sources.landing import read_csv
 
 def test_read_csv_with_layout(spark, scratch):
     # Made-up connection lines for the test.
-    line = "0,tcp,http,SF,181,5450,0,0,0,0,0,1,0,0,0,0,0,0,0,0,0,0,8,8,0.0,0.0,0.0,0.0,1.0,0.0,0.0,9,9,1.0,0.0,0.11,0.0,0.0,0.0,0.0,0.0,normal."
-    spark.createDataFrame([(line,), (line.replace("181", "7"),)], "value string").coalesce(1).write.text(f"{scratch}/csv")
+    line = "0,tcp,http,SF,742,3190,0,0,0,0,0,1,0,0,0,0,0,0,0,0,0,0,6,6,0.0,0.0,0.0,0.0,1.0,0.0,0.0,21,34,1.0,0.0,0.27,0.0,0.0,0.0,0.0,0.0,normal."
+    spark.createDataFrame([(line,), (line.replace("742", "7"),)], "value string").coalesce(1).write.text(f"{scratch}/csv")
     df = read_csv(spark, f"{scratch}/csv")
     assert df.columns == RECORD_NAMES
     assert dict(df.dtypes)["src_bytes"] == "bigint" and dict(df.dtypes)["count"] == "int"
-    assert sorted(r["src_bytes"] for r in df.collect()) == [7, 181]
+    assert sorted(r["src_bytes"] for r in df.collect()) == [7, 742]
     with pytest.raises(ValueError):
         T.name_columns(df, RECORD_NAMES[:-1])
     assert T.name_columns(df, [f"c{i}" for i in range(len(RECORD_LAYOUT))]).columns[0] == "c0"
