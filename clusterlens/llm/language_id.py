@@ -172,7 +172,11 @@ def train(df: DataFrame, text: str = "text", language: str = "lang", key: str =
     """
     body, chance = F.col(f"`{text}`"), F.xxhash64(f"`{key}`")
     room = F.greatest(F.length(body) - EXCERPT, F.lit(0)) + 1
-    rows = df.where(body.rlike(r"\p{L}") & F.col(f"`{language}`").isNotNull()).select(
+    counts = df.where(F.col(f"`{language}`").isNotNull()).groupBy(F.col(f"`{language}`").alias("language")).count().collect()
+    few = F.lit(False)  # a few times SAMPLE rows of each language, so that ranking them stays small
+    for r in counts:
+        few = few | ((F.col(f"`{language}`") == r.language) & (F.pmod(chance, F.lit(1 << 40)) < int((1 << 40) * 4 * SAMPLE / r["count"])))
+    rows = df.where(few & body.rlike(r"\p{L}")).select(
         F.col(f"`{language}`").alias("language"),
         chance.alias("chance"),
         F.substring(body, (F.pmod(chance, room) + 1).cast("int"), F.lit(EXCERPT)).alias("excerpt"),
