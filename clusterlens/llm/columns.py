@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Texts handed to a function at once, in bytes; a longer text comes alone.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 Texts = list[bytes | None]
 

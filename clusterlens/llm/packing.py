@@ -13,7 +13,7 @@ import zlib
 from bisect import bisect_left, insort
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -144,26 +144,22 @@ def pack(
     runs = np.array(sorted(plan.runs), np.int64).reshape(-1, 4)
     shared = df.sparkSession.sparkContext.broadcast((first, runs, (runs[:, 0] << 44) + runs[:, 1]))
 
-    def place(batches):
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, salt: pd.Series, row: pd.Series) -> pd.DataFrame:
         first, runs, starts = shared.value
-        for batch in batches:
-            length, salt, row = (batch[c].to_numpy().astype(np.int64) for c in ("length", "salt", "row"))
-            rank = first[length, salt] + row - 1
-            run = runs[np.searchsorted(starts, (length << 44) + rank, "right") - 1]
-            columns = [batch[c] for c in kept]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(run[:, 2] + rank - run[:, 1]), pa.array(run[:, 3])], names=[*kept, "sequence_id", "offset"])
-
-    kept = made.columns
+        rank = first[length, salt] + row.to_numpy() - 1
+        run = runs[np.searchsorted(starts, (length.to_numpy().astype(np.int64) << 44) + rank, "right") - 1]
+        return pd.DataFrame({"sequence_id": run[:, 2] + rank - run[:, 1], "offset": run[:, 3]})
+
     ranked = salted.withColumn("row", F.row_number().over(Window.partitionBy("length", "salt").orderBy("key", "piece")))
-    schema = ", ".join(f"{n} {t}" for n, t in made.dtypes) + ", sequence_id long, offset long"
-    placed = ranked.mapInArrow(place, schema)
+    placed = ranked.withColumn("at", place("length", "salt", "row"))  # token ids stay with Spark
     return placed.select(
         F.col("key").alias(key),
         "piece",
         (F.col("piece").cast("long") * capacity).alias("start"),
         F.col("length").cast("long").alias("length"),
         "ids_crc32",
-        "sequence_id",
-        "offset",
+        "at.sequence_id",
+        "at.offset",
         *(["ids"] if ids else []),
     )

@@ -9,7 +9,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker process remembers before it starts afresh, and their longest length.
-KNOWN_WORDS, KNOWN_LENGTH = 1_500_000, 64
+KNOWN_WORDS, KNOWN_LENGTH = 900_000, 64
 
 
 class Encoder:
