@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from clusterlens.llm.columns import with_text_columns
 from clusterlens.llm.components import stored
-from clusterlens.llm.tokens import encoder
+from clusterlens.llm.tokens import KNOWN_WORDS, encoder
 
 #: Pieces of one length that are ranked in one group.
 RANKED_TOGETHER = 200_000
@@ -88,13 +88,15 @@ class Plan:
             self.leave(gap - each * length, sequence, used)
 
 
-def pieces(df: DataFrame, key: str, text: str, tokenizer: str, blanks: str, end: int, capacity: int, ids: bool) -> DataFrame:
+def pieces(
+    df: DataFrame, key: str, text: str, tokenizer: str, blanks: str, end: int, capacity: int, ids: bool, known_words: int
+) -> DataFrame:
     """One row per piece of at most ``capacity`` tokens of each document."""
     part = "length:int,ids_crc32:long" + (",ids:array<int>" if ids else "")
     last = np.array([end], "<u4").tobytes()
 
     def prepare():
-        encode = encoder(tokenizer, blanks).encode
+        encode = encoder(tokenizer, blanks, known_words).encode
 
         def compute(texts):
             out = []
@@ -123,6 +125,7 @@ def pack(
     end: int = 1,
     capacity: int = 4096,
     ids: bool = False,
+    known_words: int = KNOWN_WORDS,
 ) -> DataFrame:
     """Where each piece of each document goes.
 
@@ -130,9 +133,10 @@ def pack(
     document longer than ``capacity`` is cut.  Columns: the key, ``piece``,
     ``start`` (tokens of the document before it), ``length``, ``ids_crc32``,
     ``sequence_id`` and ``offset``; with ``ids`` also the token ids.  Rows with
-    equal or null keys are packed like any others.
+    equal or null keys are packed like any others.  ``known_words`` bounds the
+    words that a worker process remembers the ids of.
     """
-    made = stored(pieces(df, key, text, tokenizer, blanks, end, capacity, ids), "pieces")
+    made = stored(pieces(df, key, text, tokenizer, blanks, end, capacity, ids, known_words), "pieces")
     counts = {r.length: r["count"] for r in made.groupBy("length").count().collect()}
     plan = Plan(counts, capacity)
     salts = 1 + max(counts.values(), default=0) // RANKED_TOGETHER

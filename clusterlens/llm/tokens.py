@@ -8,7 +8,7 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
-#: Words whose ids a worker process remembers before it starts afresh, and their longest length.
+#: Words whose ids a worker process remembers before it starts afresh (about 160 bytes each), and their longest length.
 KNOWN_WORDS, KNOWN_LENGTH = 900_000, 64
 
 
@@ -19,10 +19,12 @@ class Encoder:
     "dropped", or "leading" if it belongs to the word after it.  Both kinds
     never build a token across the start of such a unit, nor across the full
     stop or comma after a word, so the joined ids are those of the whole text.
-    Strings of special tokens are ordinary text.
+    Strings of special tokens are ordinary text.  Remembering fewer words takes
+    less memory and more time; the ids are the same.
     """
 
-    def __init__(self, path: str, blanks: str):
+    def __init__(self, path: str, blanks: str, known_words: int = KNOWN_WORDS):
+        self.known_words = known_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -57,7 +59,7 @@ class Encoder:
         flat = body.replace("\n", " ")
         if self.lead and " ".join(body.split()) != flat:  # a run of white space can be one token
             return self.library([body])[0]
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > self.known_words:
             self.known.clear()
         words = (body.replace("\n", " \n") if self.lead else flat).split(" ")
         start = self.library([words.pop(0)])[0] if self.lead else b""
@@ -73,9 +75,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, blanks: str) -> Encoder:
+def encoder(path: str, blanks: str, known_words: int = KNOWN_WORDS) -> Encoder:
     """One encoder for each tokenizer file in a worker process."""
-    return Encoder(path, blanks)
+    return Encoder(path, blanks, known_words)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
