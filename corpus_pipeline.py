@@ -16,6 +16,8 @@ from clusterlens.session import read_table
 
 #: Pooled probability below which a text counts as no language at all.
 LEAST_SCORE = 0.35
+#: Words whose ids a worker remembers while packing; few, since workers still hold memory of earlier stages.
+KNOWN_WORDS = 200_000
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def secrets_masked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document and their place in sequences of 4096 tokens."""
-    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), ids=True)
+    return packing.pack(docs, tokenizer_file("word_bpe_49k.json"), ids=True, known_words=KNOWN_WORDS)
 
 
 STAGES = [
