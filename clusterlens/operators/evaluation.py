@@ -107,3 +107,30 @@ def cost(df: DataFrame, by: Sequence[str] = (), dist: str = "sq_distance") -> Da
 def cluster_sizes(df: DataFrame, by: Sequence[str] = (), cluster: str = "cluster") -> DataFrame:
     """Rows per cluster (null cluster is the unscorable rows)."""
     return df.groupBy(*by, cluster).agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+def fit_summary(
+    df: DataFrame, by: Sequence[str] = (), cluster: str = "cluster", label: str = "label", dist: str = "sq_distance"
+) -> DataFrame:
+    """Per group: cost, clusters in use and label entropy given the cluster, with each row scored once.
+
+    Every figure follows from one aggregate per cluster and label.  ``n_rows``
+    and ``total_cost`` take all rows; ``n_labelled`` and ``weighted_entropy``
+    only those with a cluster and a label.
+    """
+    cells = df.groupBy(*by, cluster, label).agg(F.count(F.lit(1)).alias("n"), F.sum(dist).alias("cost"))
+    labelled = F.when(F.col(cluster).isNotNull() & F.col(label).isNotNull(), F.col("n"))
+    per = cells.groupBy(*by, cluster).agg(
+        F.sum("n").alias("n"),
+        F.sum("cost").alias("cost"),
+        F.coalesce(F.sum(labelled), F.lit(0)).alias("known"),
+        entropy_of_counts(labelled).alias("entropy"),
+    )
+    mean = F.sum(F.col("known") * F.col("entropy")) / F.nullif(F.sum("known"), F.lit(0))
+    return per.groupBy(*by).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.coalesce(F.sum("cost"), F.lit(0.0)).alias("total_cost"),
+        F.count(cluster).alias("n_used"),
+        F.coalesce(F.sum("known"), F.lit(0)).alias("n_labelled"),
+        F.coalesce(F.greatest(mean, F.lit(0.0)), F.lit(0.0)).alias("weighted_entropy"),
+    )

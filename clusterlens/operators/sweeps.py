@@ -59,15 +59,13 @@ def score_fit(df: DataFrame, names: Sequence[str], model: KMeansFit, label: str
         r = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("sq_distance").alias("c")).first()
         n, c = int(r["n"]), float(r["c"] or 0.0)
         return {"n_rows": n, "total_cost": c, "mean_cost": c / n if n else None}
-    costs = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("sq_distance").alias("c")).first()
-    ent = E.conditional_entropy(rows, (), "cluster", label).first()
-    n, c = int(costs["n"]), float(costs["c"] or 0.0)
+    r = E.fit_summary(rows, label=label).first()
     return {
-        "n_rows": n,
-        "total_cost": c,
-        "mean_cost": c / n if n else None,
-        "n_labelled": int(ent["n_rows"] or 0) if ent else 0,
-        "weighted_entropy": float(ent["weighted_entropy"]) if ent else 0.0,
+        "n_rows": r["n_rows"],
+        "total_cost": r["total_cost"],
+        "mean_cost": r["total_cost"] / r["n_rows"] if r["n_rows"] else None,
+        "n_labelled": r["n_labelled"],
+        "weighted_entropy": r["weighted_entropy"],
     }
 
 

@@ -62,17 +62,13 @@ def lloyd_sweep_given_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     starts, res = _run(spark, data_dir)
     finals = {s: r.centres for s, r in res.items()}
     scored = S.score_sets(_complete(spark, data_dir), finals, ["label"])
-    per_set = scored.groupBy("set_id").agg(F.sum("sq_distance").alias("total_cost"))
-    sizes = E.cluster_sizes(scored, ["set_id"]).groupBy("set_id").agg(F.count(F.lit(1)).alias("n_used"))
-    entropy = E.conditional_entropy(scored, ["set_id"]).select("set_id", "weighted_entropy")
+    summary = E.fit_summary(scored, ["set_id"])
     meta = spark.createDataFrame(
         [(int(s), int(starts[s].shape[0]), int(res[s].rounds)) for s in sorted(res)],
         "set_id bigint, k int, rounds int",
     )
     return (
-        meta.join(per_set, "set_id", "left")
-        .join(sizes, "set_id", "left")
-        .join(entropy, "set_id", "left")
+        meta.join(summary, "set_id", "left")
         .select(
             "set_id",
             "k",

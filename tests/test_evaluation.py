@@ -75,3 +75,12 @@ def test_cost_counts_unscored(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 3.0), (1, None)], "set_id bigint, sq_distance double")
     r = E.cost(df, ["set_id"]).first()
     assert (r["n_scored"], r["n_unscored"], r["total_cost"], r["mean_cost"]) == (2, 1, 4.0, 2.0)
+
+
+def test_fit_summary_by_hand(spark):
+    rows = [(1, 0, "a", 1.0)] * 3 + [(1, 0, "b", 2.0), (1, 1, "b", 0.0), (1, 1, "b", 4.0), (1, 1, None, 5.0), (2, 0, None, 1.0)]
+    df = spark.createDataFrame(rows, "set_id bigint, cluster int, label string, sq_distance double")
+    got = {r["set_id"]: tuple(r)[1:] for r in E.fit_summary(df, ["set_id"]).collect()}
+    assert got[1] == (7, 14.0, 2, 6, pytest.approx(0.374890, abs=1e-6))
+    assert got[2] == (1, 1.0, 1, 0, 0.0)
+    assert tuple(E.fit_summary(df.limit(0)).first()) == (0, 0.0, 0, 0, 0.0)
