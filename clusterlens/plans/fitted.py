@@ -39,6 +39,7 @@ RAW_KS = list(range(20, 101, 20))
 WIDE_KS = list(range(60, 271, 30))
 DETECTOR_K = 180
 THRESHOLD_RANK = 100
+RANKS = (10, 100, 1000)
 SAMPLED_PER_CLUSTER = 20
 
 _SWEEP_SCHEMA = "k int, n_rows bigint, total_cost double, mean_cost double"
@@ -263,6 +264,23 @@ def score_live_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.score(det, live)
 
 
+def detector_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flags of the saved detector on training and new traffic, with its threshold at
+    the 10th, 100th or 1000th largest training distance (the smallest if there are fewer)."""
+    det = saved_detector(spark, data_dir)
+    old, new = (A.score(det, read_table(spark, data_dir, t), []) for t in ("conn_records", "live_conns"))
+    far = old.filter(F.col("sq_distance").isNotNull()).select("sq_distance").orderBy(F.col("sq_distance").desc())
+    top = [r["sq_distance"] for r in far.limit(max(RANKS)).collect()]
+    limits = {n: top[min(n, len(top)) - 1] if top else None for n in RANKS}
+    reaching = [F.count(F.when(F.col("sq_distance") >= F.lit(t).cast("double"), 1)).alias(f"n{n}") for n, t in limits.items()]
+    train = old.agg(*reaching).first()
+    live = new.agg(*reaching, F.count(F.when(F.col("sq_distance").isNull(), 1)).alias("unscorable")).first()
+    return spark.createDataFrame(
+        [(n, t, train[f"n{n}"], live[f"n{n}"], live["unscorable"]) for n, t in limits.items()],
+        "n int, threshold double, train_flagged bigint, live_flagged bigint, live_unscorable bigint",
+    )
+
+
 # k=100 views --------------------------------------------------------------------
 def plot_model(spark: SparkSession, data_dir: str) -> KMeansFit:
     """k=100 on raw numerics with 40 rounds, as used for sizes and the 3-D view."""

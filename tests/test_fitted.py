@@ -87,6 +87,17 @@ def test_live_scoring_flags_unplaceable(spark, tiny):
     assert unseen.filter(~F.col("is_anomaly")).count() == 0
 
 
+def test_flags_by_threshold_rank(spark, tiny):
+    det = fitted.saved_detector(spark, tiny)
+    rows = {r["n"]: r for r in fitted.detector_threshold_sensitivity(spark, tiny).collect()}
+    assert sorted(rows) == [10, 100, 1000]
+    assert rows[100]["threshold"] == det.threshold
+    flagged = fitted.score_live_batch(spark, tiny).filter("is_anomaly").count()
+    assert rows[100]["live_flagged"] + rows[100]["live_unscorable"] == flagged
+    assert all(r["train_flagged"] >= n for n, r in rows.items())
+    assert rows[10]["threshold"] >= rows[100]["threshold"] >= rows[1000]["threshold"]
+
+
 def test_embedding_laws(spark, tiny):
     r = fitted.embedding_clusters_entropy(spark, tiny).first()
     assert 0 <= r["weighted_entropy"] <= math.log(10) + 1e-9
