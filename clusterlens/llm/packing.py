@@ -21,8 +21,8 @@ from clusterlens.llm.columns import with_text_columns
 from clusterlens.llm.components import stored
 from clusterlens.llm.tokens import KNOWN_WORDS, encoder
 
-#: Pieces of one length that are ranked in one group.
-RANKED_TOGETHER = 200_000
+#: Pieces of one length that are ranked in one group, about; with their ids they are at most 16 KB each.
+RANKED_TOGETHER = 5_000
 
 #: (length, first rank, first sequence, offset): from that rank on, pieces of the length take one sequence each.
 Run = tuple[int, int, int, int]
@@ -139,19 +139,24 @@ def pack(
     made = stored(pieces(df, key, text, tokenizer, blanks, end, capacity, ids, known_words), "pieces")
     counts = {r.length: r["count"] for r in made.groupBy("length").count().collect()}
     plan = Plan(counts, capacity)
-    salts = 1 + max(counts.values(), default=0) // RANKED_TOGETHER
-    salted = made.withColumn("salt", F.pmod(F.xxhash64("key", "piece", "ids_crc32"), F.lit(salts)).cast("int"))
-    first = np.zeros((capacity + 1, salts), np.int64)
-    for r in salted.groupBy("length", "salt").count().collect() if salts > 1 else []:
-        first[r.length, r.salt] = r["count"]
-    first = np.cumsum(first, axis=1) - first
+    parts = np.ones(capacity + 1, np.int64)  # groups that the pieces of a length are dealt over
+    for length, count in counts.items():
+        parts[length] += count // RANKED_TOGETHER
+    base = np.cumsum(parts) - parts
+    part = F.pmod(F.xxhash64("key", "piece", "ids_crc32"), F.lit(parts.tolist())[F.col("length")])
+    salted = made.withColumn("salt", part.cast("int"))
+    sizes = np.zeros(parts.sum(), np.int64)
+    for r in salted.groupBy("length", "salt").count().collect() if parts.max() > 1 else []:
+        sizes[base[r.length] + r.salt] = r["count"]
+    first = np.cumsum(sizes) - sizes
+    first -= np.repeat(first[base], parts)
     runs = np.array(sorted(plan.runs), np.int64).reshape(-1, 4)
-    shared = df.sparkSession.sparkContext.broadcast((first, runs, (runs[:, 0] << 44) + runs[:, 1]))
+    shared = df.sparkSession.sparkContext.broadcast((base, first, runs, (runs[:, 0] << 44) + runs[:, 1]))
 
     @F.pandas_udf("sequence_id long, offset long")
     def place(length: pd.Series, salt: pd.Series, row: pd.Series) -> pd.DataFrame:
-        first, runs, starts = shared.value
-        rank = first[length, salt] + row.to_numpy() - 1
+        base, first, runs, starts = shared.value
+        rank = first[base[length] + salt] + row.to_numpy() - 1
         run = runs[np.searchsorted(starts, (length.to_numpy().astype(np.int64) << 44) + rank, "right") - 1]
         return pd.DataFrame({"sequence_id": run[:, 2] + rank - run[:, 1], "offset": run[:, 3]})
 
