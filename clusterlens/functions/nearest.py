@@ -17,7 +17,7 @@ give bit-identical distances.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -42,9 +42,11 @@ def _ship_by_value() -> None:
 _ship_by_value()
 
 
-def nearest_rows(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def nearest_rows(x: np.ndarray, centres: np.ndarray, rest: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Nearest centre of each row of ``x``.
 
+    ``rest`` (rows x centres) holds squared distances over further coordinates.
+
     Returns (cluster, sq_distance, ok) where ``ok`` marks rows without NaN;
     cluster and distance are undefined elsewhere.  A row with an infinite value
     is infinitely far from every centre, so the first one is its nearest.
@@ -61,11 +63,17 @@ def nearest_rows(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.nda
     cc = np.einsum("ij,ij->i", centres, centres)
     approx = xx[:, None] - 2.0 * (xs @ centres.T) + cc[None, :]
     margin = 8.0 * (d + 2) * _EPS * (xx + cc.max()) + 1e-300
+    if rest is not None:
+        rest = rest[finite]
+        approx += rest
+        margin += 4.0 * _EPS * np.abs(approx.min(axis=1))
     cand_r, cand_c = np.nonzero(approx <= approx.min(axis=1)[:, None] + 2.0 * margin[:, None])
     exact = np.zeros(len(cand_r), dtype=np.float64)
     for j in range(d):
         diff = xs[cand_r, j] - centres[cand_c, j]
         exact += diff * diff
+    if rest is not None:
+        exact += rest[cand_r, cand_c]
     order = np.lexsort((cand_c, exact, cand_r))
     first = np.ones(len(order), dtype=bool)
     first[1:] = cand_r[order][1:] != cand_r[order][:-1]
@@ -105,3 +113,86 @@ def nearest_centre_vectorised(values: Sequence[str | Column], centres: Sequence[
         cols = [(F.col(v) if isinstance(v, str) else v) for v in values]
         packed = F.struct(*[v.alias(nm) for v, nm in zip(cols, names)])
     return nearest(packed)
+
+
+def category_distances(centres: np.ndarray, scales: np.ndarray) -> np.ndarray:
+    """Squared distance from each category value's one-hot code to each centre (values + 1 rows).
+
+    ``centres`` (k x slots) and ``scales`` cover the slots of one column; the
+    last row is the value without a slot, which encodes as all zeros.
+    """
+    square, edge = centres**2, np.zeros((centres.shape[0], 1))
+    before = np.hstack([edge, np.cumsum(square, axis=1)])
+    after = np.hstack([np.cumsum(square[:, ::-1], axis=1)[:, ::-1], edge])
+    return np.hstack([before[:, :-1] + after[:, 1:] + (scales - centres) ** 2, before[:, -1:]]).T
+
+
+def nearest_mixed_centre(
+    numeric: Sequence[str], vocabularies: Mapping[str, Sequence[str]], scales: Sequence[float], centres: np.ndarray
+) -> Column:
+    """Struct (cluster int, sq_distance double) of the nearest centre of a row with categories.
+
+    Only the numerics and the category values travel: what a value adds to each
+    centre's distance is looked up.  Null fields when a numeric is null or NaN,
+    or a category is null or not in its vocabulary.
+    """
+    d, factors, own = len(numeric), np.asarray(scales)[: len(numeric)], np.ascontiguousarray(centres[:, : len(numeric)])
+    tables = _category_tables(d, vocabularies, np.asarray(scales), centres)
+
+    @F.pandas_udf("cluster int, sq_distance double")
+    def _nearest(batch: pd.DataFrame) -> pd.DataFrame:
+        x = batch.iloc[:, :d].to_numpy(dtype=np.float64, na_value=np.nan) * factors
+        rest, known = np.zeros((len(batch), len(own))), np.ones(len(batch), dtype=bool)
+        for j, (values, table) in enumerate(tables):
+            code = values.get_indexer(batch.iloc[:, d + j])
+            known &= code >= 0
+            rest += table[code]
+        cluster, dist, ok = nearest_rows(x, own, rest)
+        out = pd.DataFrame({"cluster": pd.Series(cluster, dtype="Int32"), "sq_distance": pd.Series(dist, dtype="Float64")})
+        out[~(ok & known)] = pd.NA
+        return out
+
+    return _nearest.asNondeterministic()(_packed(numeric, vocabularies))  # see nearest_centre_vectorised
+
+
+def distance_parts(
+    numeric: Sequence[str], vocabularies: Mapping[str, Sequence[str]], scales: Sequence[float], centres: np.ndarray, cluster: str
+) -> Column:
+    """What each source column adds to a row's squared distance to the centre in column ``cluster``.
+
+    An array in the order of the columns, numerics first.  NaN or null marks a
+    value that cannot be placed; the other values of such a row mean nothing.
+    """
+    d, factors, own = len(numeric), np.asarray(scales)[: len(numeric)], np.ascontiguousarray(centres[:, : len(numeric)])
+    tables = _category_tables(d, vocabularies, np.asarray(scales), centres)
+
+    @F.pandas_udf("array<double>")
+    def _parts(batch: pd.DataFrame, cluster: pd.Series) -> pd.Series:
+        near = cluster.fillna(0).to_numpy(dtype=np.int64)
+        out = np.empty((len(batch), d + len(tables)))
+        out[:, :d] = (batch.iloc[:, :d].to_numpy(dtype=np.float64, na_value=np.nan) * factors - own[near]) ** 2
+        for j, (values, table) in enumerate(tables):
+            code = values.get_indexer(batch.iloc[:, d + j])
+            out[:, d + j] = np.where(code < 0, np.nan, table[code, near])
+        return pd.Series(list(out))
+
+    return _parts(_packed(numeric, vocabularies), F.col(cluster))
+
+
+def _category_tables(
+    at: int, vocabularies: Mapping[str, Sequence[str]], scales: np.ndarray, centres: np.ndarray
+) -> list[tuple[pd.Index, np.ndarray]]:
+    """Per categorical column, whose slots start at ``at``: its values and their distances to every centre."""
+    tables = []
+    for values in vocabularies.values():
+        end = at + len(values) - 1
+        tables.append((pd.Index(values), category_distances(centres[:, at:end], scales[at:end])))
+        at = end
+    if at != centres.shape[1]:
+        raise ValueError(f"centres of shape {centres.shape} do not match {at} slots")
+    return tables
+
+
+def _packed(numeric: Sequence[str], categorical: Iterable[str]) -> Column:
+    fields = [F.col(quote(n)).cast("double").alias(f"v{i}") for i, n in enumerate(numeric)]
+    return F.struct(*fields, *(F.col(quote(n)).alias(f"c{i}") for i, n in enumerate(categorical)))

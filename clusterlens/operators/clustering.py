@@ -50,12 +50,20 @@ def fit_kmeans(
     input is not cached; ``k`` larger than the number of distinct points gives
     fewer centres, which is kept as is.
     """
-    from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    vectors = df.select(array_to_vector(F.expr(vector_sql)).alias("features"))
+    return fit_vectors(vectors, k, seed, max_iter, tol, init_mode)
+
+
+def fit_vectors(
+    vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 20, tol: float = 1e-4, init_mode: str = "k-means||"
+) -> KMeansFit:
+    """Fit MLlib k-means on the vector column ``features``, dense or sparse."""
+    from pyspark.ml.clustering import KMeans
+
     if k < 2:
         raise ValueError("k-means needs k >= 2")
-    vectors = df.select(array_to_vector(F.expr(vector_sql)).alias("features"))
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode=init_mode, featuresCol="features")
     model = km.fit(vectors)
     centres = np.asarray([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()], dtype=np.float64)

@@ -4,7 +4,8 @@ A :class:`FeatureModel` is fitted with two aggregation passes over the fitting
 rows: one counts each categorical value (the vocabularies), one computes each
 numeric's sample standard deviation.  One-hot slot deviations follow exactly
 from the value counts.  The model is small (a few hundred numbers and strings),
-lives on the driver and is applied as plain column expressions.
+lives on the driver.  Fits take sparse vectors; scoring looks up what each
+category value adds to a distance, so neither has a column for each value.
 
 Layout: the numerics in order, then for each categorical its values ranked by
 row count descending (ties by value, in code-point order) with one slot per
@@ -20,17 +21,18 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
+from pyspark.ml.feature import ElementwiseProduct, OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from clusterlens.functions.distance import double_literal, quote
+from clusterlens.functions.nearest import distance_parts, nearest_mixed_centre
 from clusterlens.operators.tables import fit_condition
 from clusterlens.schema import CATEGORICAL, NUMERIC
 
-# Largest vocabulary collected to the driver for one-hot encoding.
-MAX_VOCABULARY = 100_000
-
 
 def _sql_str(s: str) -> str:
     return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
@@ -92,12 +94,28 @@ class FeatureModel:
                 out.append(f"CASE WHEN {quote(source)} = {_sql_str(category)} THEN {double_literal(s)} ELSE 0D END")
         return out
 
-    def known_condition(self) -> Column:
-        """True when every categorical value is in the vocabulary (exact match)."""
-        parts = []
-        for c, values in self.known_values().items():
-            parts.append(f"({quote(c)} IN ({', '.join(_sql_str(v) for v in values)}))")
-        return F.expr("coalesce(" + " AND ".join(parts) + ", false)") if parts else F.lit(True)
+    def vectors(self, df: DataFrame) -> DataFrame:
+        """The fitting rows of ``df`` as sparse vectors ``features`` of all slots."""
+        split = [c for c in self.categorical if len(self.vocab[c]) > 1]  # a single value has no slot
+        numbers, texts, codes, slots = ([f"{p}{i}" for i in range(n)] for p, n in zip("ntcs", (len(self.numeric), *[len(split)] * 3)))
+        rows = df.select(
+            *(F.col(quote(c)).cast("double").alias(n) for c, n in zip(self.numeric, numbers)),
+            *(F.col(quote(c)).alias(t) for c, t in zip(split, texts)),
+        )
+        for c, text, code in zip(split, texts, codes):
+            rows = StringIndexerModel.from_labels([v for v, _ in self.vocab[c]], text, code, "error").transform(rows)
+        if split:
+            rows = OneHotEncoder(inputCols=codes, outputCols=slots).fit(rows).transform(rows)
+        rows = VectorAssembler(inputCols=[*numbers, *slots], outputCol="raw").transform(rows)
+        return ElementwiseProduct(scalingVec=Vectors.dense(self.scales()), inputCol="raw", outputCol="features").transform(rows).select("features")
+
+    def nearest(self, centres: np.ndarray) -> Column:
+        """Struct (cluster, sq_distance) of a row's nearest centre; null fields if the row cannot be placed."""
+        return nearest_mixed_centre(self.numeric, self.known_values(), self.scales(), centres)
+
+    def parts(self, centres: np.ndarray, cluster: str) -> Column:
+        """What each column, numerics first, adds to the distance to the centre in column ``cluster``."""
+        return distance_parts(self.numeric, self.known_values(), self.scales(), centres, cluster)
 
     def transform(self, df: DataFrame, keep: Sequence[str], scaled: bool = True, prefix: str = "__f") -> tuple[list[str], DataFrame]:
         """Select the kept columns plus one double column per slot (``__f0``, ...)."""
@@ -187,10 +205,7 @@ def fit_features(
     if categorical:
         pairs = F.array(*[F.struct(F.lit(c).alias("c"), F.col(quote(c)).alias("v")) for c in categorical])
         counts = rows.select(F.inline(pairs)).groupBy("c", "v").agg(F.count(F.lit(1)).alias("n"))
-        collected = counts.limit(MAX_VOCABULARY + 1).collect()
-        if len(collected) > MAX_VOCABULARY:
-            raise ValueError(f"more than {MAX_VOCABULARY} categorical values: over the vocabulary limit")
-        for r in collected:
+        for r in counts.toLocalIterator():
             vocab[r["c"]].append((r["v"], int(r["n"])))
         for c in categorical:
             vocab[c].sort(key=lambda t: (-t[1], t[0]))

@@ -15,10 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clusterlens.operators import evaluation as E
-from clusterlens.operators.clustering import KMeansFit, fit_kmeans
+from clusterlens.operators.clustering import KMeansFit, fit_kmeans, fit_vectors
+from clusterlens.operators.features import FeatureModel
 from clusterlens.operators.scoring import _with_nearest
 from clusterlens.session import spread
 
+#: What to cluster on: the names of feature columns, or a model of numeric and categorical columns.
+Space = Sequence[str] | FeatureModel
+
 
 @dataclass
 class FitParams:
@@ -39,22 +43,27 @@ def prepared(df: DataFrame) -> DataFrame:
     return spread(df).persist()
 
 
-def fit(df: DataFrame, names: Sequence[str], k: int, params: FitParams) -> KMeansFit:
-    return fit_kmeans(df, vector_sql(names), k, params.seed, params.max_iter, params.tol, params.init_mode)
+def fit(df: DataFrame, space: Space, k: int, params: FitParams) -> KMeansFit:
+    how = (k, params.seed, params.max_iter, params.tol, params.init_mode)
+    if isinstance(space, FeatureModel):
+        return fit_vectors(space.vectors(df), *how)
+    return fit_kmeans(df, vector_sql(space), *how)
 
 
-def assigned(df: DataFrame, names: Sequence[str], model: KMeansFit, keep: Sequence[str]) -> DataFrame:
+def assigned(df: DataFrame, space: Space, model: KMeansFit, keep: Sequence[str]) -> DataFrame:
     """Rows of ``df`` with their exact nearest centre (``cluster``) and ``sq_distance``."""
-    out, cols = _with_nearest(df, list(keep), {0: model.centres}, names)
+    if isinstance(space, FeatureModel):
+        return spread(df).select(*keep, space.nearest(model.centres).alias("__near")).select(*keep, "__near.*")
+    out, cols = _with_nearest(df, list(keep), {0: model.centres}, space)
     cl, di = cols[0]
     return out.select(*keep, F.col(cl).alias("cluster"), F.col(di).alias("sq_distance"))
 
 
-def score_fit(df: DataFrame, names: Sequence[str], model: KMeansFit, label: str | None = None) -> dict:
+def score_fit(df: DataFrame, space: Space, model: KMeansFit, label: str | None = None) -> dict:
     """n_rows, total_cost and mean_cost of a fit; with ``label``, also the label
     entropy given the cluster over labelled rows (``n_labelled``, ``weighted_entropy``)."""
     keep = [label] if label else []
-    rows = assigned(df, names, model, keep)
+    rows = assigned(df, space, model, keep)
     if label is None:
         r = rows.agg(F.count(F.lit(1)).alias("n"), F.sum("sq_distance").alias("c")).first()
         n, c = int(r["n"]), float(r["c"] or 0.0)
@@ -71,7 +80,7 @@ def score_fit(df: DataFrame, names: Sequence[str], model: KMeansFit, label: str
 
 def sweep(
     df: DataFrame,
-    names: Sequence[str],
+    space: Space,
     ks: Iterable[int],
     params: FitParams,
     label: str | None = None,
@@ -82,8 +91,8 @@ def sweep(
     try:
         out = []
         for k in ks:
-            model = fit(data, names, k, params)
-            res = {"k": int(k), "n_centres": int(model.centres.shape[0]), **score_fit(data, names, model, label)}
+            model = fit(data, space, k, params)
+            res = {"k": int(k), "n_centres": int(model.centres.shape[0]), **score_fit(data, space, model, label)}
             out.append(res)
             if on_result is not None:
                 on_result(int(k), res)

@@ -59,12 +59,11 @@ def scaled_numeric_table(spark: SparkSession, data_dir: str, keep=()) -> tuple[l
     return model.transform(rows, list(keep), scaled=True)
 
 
-def mixed_table(spark: SparkSession, data_dir: str, keep=(), table: str = "conn_records") -> tuple[FeatureModel, list[str], DataFrame]:
-    """Fitting records with scaled numerics plus scaled one-hot categoricals."""
-    records = read_table(spark, data_dir, table)
+def mixed_table(spark: SparkSession, data_dir: str, keep=()) -> tuple[FeatureModel, DataFrame]:
+    """The fitted feature model, and the fitting records with the columns it reads."""
+    records = read_table(spark, data_dir, "conn_records")
     model = fit_features(records, NUMERIC, CATEGORICAL)
-    names, staged = model.transform(fitting_rows(records, NUMERIC, CATEGORICAL), list(keep), scaled=True)
-    return model, names, staged
+    return model, fitting_rows(records, NUMERIC, CATEGORICAL).select(*keep, *NUMERIC, *CATEGORICAL)
 
 
 def _sweep_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
@@ -150,14 +149,14 @@ def cost_sweep_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cost_sweep_mixed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total cost for k = 60..270 by 30 on scaled numerics plus one-hot categoricals."""
-    _, names, table = mixed_table(spark, data_dir)
-    return _sweep_frame(spark, sweep(table, names, WIDE_KS, LONG))
+    space, table = mixed_table(spark, data_dir)
+    return _sweep_frame(spark, sweep(table, space, WIDE_KS, LONG))
 
 
 def entropy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label entropy given the cluster for k = 60..270 by 30 on mixed features."""
-    _, names, table = mixed_table(spark, data_dir, keep=["label"])
-    res = sweep(table, names, WIDE_KS, LONG, label="label")
+    space, table = mixed_table(spark, data_dir, keep=["label"])
+    res = sweep(table, space, WIDE_KS, LONG, label="label")
     return spark.createDataFrame(
         [(r["k"], r["n_labelled"], r["weighted_entropy"]) for r in res], "k int, n_rows bigint, weighted_entropy double"
     )
@@ -173,14 +172,14 @@ def resumable_entropy_sweep(spark: SparkSession, data_dir: str, state_path: str)
     done = set() if kept is None else {int(r["k"]) for r in kept.select("k").distinct().collect()}
     todo = [k for k in WIDE_KS if k not in done]
     if todo:
-        _, names, table = mixed_table(spark, data_dir, keep=["label"])
+        space, table = mixed_table(spark, data_dir, keep=["label"])
 
         def persist(k: int, r: dict) -> None:
             spark.createDataFrame(
                 [(k, r["n_labelled"], r["weighted_entropy"])], "k int, n_rows bigint, weighted_entropy double"
             ).coalesce(1).write.mode("append").parquet(state_path)
 
-        sweep(table, names, todo, LONG, label="label", on_result=persist)
+        sweep(table, space, todo, LONG, label="label", on_result=persist)
     stored = spark.read.parquet(state_path)
     return stored.groupBy("k").agg(
         F.first("n_rows").alias("n_rows"), F.first("weighted_entropy").alias("weighted_entropy")
@@ -200,13 +199,13 @@ def clustering_report(spark: SparkSession, data_dir: str, k: int = DETECTOR_K, o
     ``entropy_by_k`` and ``labels_by_cluster``.
     """
     curve = resumable_k_sweep(spark, data_dir)
-    _, names, table = mixed_table(spark, data_dir, keep=["label"])
+    space, table = mixed_table(spark, data_dir, keep=["label"])
     data = prepared(table)
     try:
-        model = fit(data, names, k, LONG)
+        model = fit(data, space, k, LONG)
     finally:
         data.unpersist()
-    rows = assigned(table, names, model, ["label"])
+    rows = assigned(table, space, model, ["label"])
     cells = EV.contingency(rows).select("cluster", "label", "n_rows")
     base = out or fresh_work_path(spark, f"report-k{k}")
     curve.write.parquet(f"{base}/entropy_by_k")
@@ -229,11 +228,10 @@ def detector_path(spark: SparkSession, data_dir: str) -> str:
 def fit_detector(spark: SparkSession, records: DataFrame, k: int = DETECTOR_K, rank: int = THRESHOLD_RANK) -> A.Detector:
     """Fit features and k-means on ``records`` and set the threshold at the ``rank``-th largest distance."""
     model = fit_features(records, NUMERIC, CATEGORICAL)
-    names, table = model.transform(fitting_rows(records, NUMERIC, CATEGORICAL), [], scaled=True)
-    data = prepared(table)
+    data = prepared(fitting_rows(records, NUMERIC, CATEGORICAL).select(*NUMERIC, *CATEGORICAL))
     try:
-        km = fit(data, names, k, LONG)
-        scored = assigned(data, names, km, [])
+        km = fit(data, model, k, LONG)
+        scored = assigned(data, model, km, [])
         threshold = A.fit_threshold(scored, rank)
     finally:
         data.unpersist()
@@ -354,19 +352,18 @@ def events_top100_outliers(spark: SparkSession, data_dir: str, k: int = 8) -> Da
     mixed, scaled feature space built from the shared events table."""
     mapped = events_as_connections(read_table(spark, data_dir, "events"))
     model = fit_features(mapped, EVENT_NUMERIC, EVENT_CATEGORICAL)
-    names, table = model.transform(mapped, ["event_id"], scaled=True)
-    data = prepared(table)
+    data = prepared(mapped)
     try:
-        km = fit(data, names, k, LONG)
-        scored = assigned(data, names, km, ["event_id"])
+        km = fit(data, model, k, LONG)
+        scored = assigned(data, model, km, ["event_id"])
         threshold = A.fit_threshold(scored, THRESHOLD_RANK)
         flagged = scored.filter(F.col("sq_distance") >= F.lit(threshold)).select("event_id", "cluster", "sq_distance")
-        return _materialise(spark, flagged)
+        return materialised(spark, flagged)
     finally:
         data.unpersist()
 
 
-def _materialise(spark: SparkSession, df: DataFrame) -> DataFrame:
+def materialised(spark: SparkSession, df: DataFrame) -> DataFrame:
     """Write a result to the shared work folder and return the stored table."""
     path = fresh_work_path(spark, "result")
     df.write.parquet(path)
