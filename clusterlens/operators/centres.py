@@ -61,7 +61,7 @@ def check_centre_sets(centre_sets: DataFrame, dim: int = len(NUMERIC)) -> DataFr
 def usable_centre_rows(centre_sets: DataFrame, dim: int = len(NUMERIC)) -> DataFrame:
     """The rows of usable centre sets only."""
     usable = check_centre_sets(centre_sets, dim).filter("usable").select("set_id")
-    return centre_sets.join(F.broadcast(usable), "set_id", "left_semi")
+    return centre_sets.join(usable, "set_id", "left_semi")
 
 
 def load_centre_sets(

@@ -21,6 +21,7 @@ from clusterlens.operators import centres as C
 from clusterlens.operators import evaluation as E
 from clusterlens.operators import scoring as S
 from clusterlens.operators.projection import load_axis_sets, project_with_axes, projection_columns
+from clusterlens.operators.tables import complete_condition
 from clusterlens.schema import NUMERIC, STORED_COLUMNS
 from clusterlens.session import read_table
 
@@ -120,9 +121,12 @@ def cluster_label_purity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threshold_given_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100th largest distance per usable set and how many rows reach it."""
-    scored = scored_records(spark, data_dir, keep=[])
-    n_scored = scored.groupBy("set_id").agg(F.count("sq_distance").alias("n_scored"))
-    th = S.thresholds(scored, THRESHOLD_RANK)
+    sets = _sets(spark, data_dir)
+    records = _records(spark, data_dir)
+    # Every usable set scores the same rows, the complete ones, so counting them needs no scoring.
+    complete = records.filter(complete_condition(NUMERIC)).agg(F.count(F.lit(1)).alias("n_scored"))
+    n_scored = complete.select(F.explode(F.lit(list(sets)).cast("array<bigint>")).alias("set_id"), "n_scored")
+    th = S.thresholds(S.score_sets(records, sets, []), THRESHOLD_RANK)
     return n_scored.join(th, "set_id", "left").select(
         "set_id",
         "threshold",

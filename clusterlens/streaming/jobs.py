@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clusterlens.sources.landing import accepted_rows, file_report, parse_lines, quarantined_lines
+from clusterlens.streaming.sources import numbered
 
 
 def _ship_by_value() -> None:
@@ -167,6 +168,8 @@ def read_versioned(spark: SparkSession, sink: str, key: list[str]) -> DataFrame:
 def start_line_ingest(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Parse a stream of ``(source_file, line_no, line)`` rows as the batch ingest does.
 
+    Lines read from text files come with their ``block`` and are numbered first.
+
     Per micro-batch: accepted records to ``<out>/accepted``, quarantined lines
     with their reason to ``<out>/quarantine`` and per-file counts to
     ``<out>/report``, each under ``batch_id=<id>`` so a replayed batch replaces
@@ -174,7 +177,7 @@ def start_line_ingest(lines: DataFrame, out: str, checkpoint: str) -> StreamingQ
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_lines(batch).persist()
+        parsed = parse_lines(numbered(batch) if "block" in batch.columns else batch).persist()
         try:
             accepted_rows(parsed).write.mode("overwrite").parquet(f"{out}/accepted/batch_id={batch_id}")
             quarantined_lines(parsed).write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")

@@ -99,6 +99,23 @@ def test_text_landing_stream_matches_batch(spark, scratch, tiny):
     assert batch.count() == sum(len(v) for _, v in sorted(files.items())[:3])
 
 
+def test_line_numbers_of_files_read_in_blocks(spark, scratch):
+    bodies = {f"f{i}": [f"{i} {'x' * (j % 90)}" if j % 7 else "" for j in range(400 * i)] for i in range(1, 4)}
+    bodies["f1"][3] = "a\rb\r"
+    for name, lines in bodies.items():
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write("\n".join(lines) + "\n")
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        got = landing_text_batch(spark, f"{scratch}/f*").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted((r["source_file"][-2:], r["line_no"], r["line"]) for r in got) == [
+        (name, i, line) for name, lines in sorted(bodies.items()) for i, line in enumerate(lines, 1)
+    ]
+
+
 def test_copy_after_forty_days_is_not_emitted_again(spark, scratch):
     src, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     _land(spark, src, "b0", [(1, "2026-05-04 00:00:00.000002", "2026-05-04 00:00:00", 2.0), (1, "2026-05-04 00:00:00.000001", "2026-05-04 00:00:00", 1.0)])
