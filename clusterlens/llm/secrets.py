@@ -6,13 +6,16 @@ the alphabet of their likely encoding (hexadecimal, base 32 or base 64):
 
 * chi-squared: are the characters much more evenly spread than those of text?
   Longer strings carry more evidence, as the test's expected value under
-  ordinary text grows with the length.
+  ordinary text grows with the length.  Keys in the small alphabets are too
+  short for that.  So a hexadecimal or base-32 string also passes if its
+  characters, and its share of digits, fit an even spread.
 * runs: do characters change between the two halves of the alphabet as often
   as chance would have it?
 * serial correlation: the same for odd and even places of the alphabet.
 
 All strings of a document form one family.  A step-up procedure over p-values,
-weighted by length, bounds the share of false finds among them.
+weighted by length, bounds the share of false finds among them.  Strings that fit
+an even spread come first in it, whatever else the document holds.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ ALPHABETS = {
 }
 #: Accepted share of false finds; largest deviation of runs and serial correlation from chance, in deviations.
 FALSE_FINDS, ODD_ORDER = 0.01, 3.3
+#: Deviations from an even spread that one in a hundred random strings exceeds.
+UNEVEN = 2.326
 
 
 def below(z: Column) -> Column:
@@ -45,6 +50,15 @@ def below(z: Column) -> Column:
     return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z))
 
 
+def fits_even_spread(value: Column, letters: str, chi_squared: Column) -> Column:
+    """Whether random characters of the alphabet would be as uneven, and hold as few digits, in over one of 100 strings."""
+    part = 2 / (9 * (len(letters) - 1))
+    most = (len(letters) - 1) * (1 - part + UNEVEN * part**0.5) ** 3  # Wilson and Hilferty's approximation
+    n, share = F.length(value), sum(c.isdigit() for c in letters) / len(letters)
+    digits = n - F.length(F.translate(value, "0123456789", ""))
+    return (chi_squared <= most) & (digits >= n * share - UNEVEN * F.sqrt(n * share * (1 - share)))
+
+
 def swaps(text: Column, ones: str, zeros: str) -> Column:
     """How often neighbouring characters lie in different ones of two classes."""
     marks = F.translate(text, ones + zeros, "1" * len(ones) + "0" * len(zeros))
@@ -53,17 +67,19 @@ def swaps(text: Column, ones: str, zeros: str) -> Column:
 
 
 def tested(span: Column) -> Column:
-    """Battery of one string: p-value of its evenness under ordinary text, and whether its order looks random."""
+    """Battery of one string: p-value of its evenness under ordinary text (0 if it fits an even spread), and whether its order looks random."""
 
     def battery(value: Column, letters: str, agree: float) -> Column:
         n, k = F.length(value), len(letters)
         counts = F.transform(F.split(F.lit(letters), ""), lambda c: F.length(value) - F.length(F.replace(value, c, F.lit(""))))
         squares = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c.cast("double") * c)
-        excess = n * (k * agree - 1)
-        z = (squares * k / n - n - (k - 1 + excess)) / F.sqrt(2 * (k - 1 + 2 * excess))
+        excess, chi_squared = n * (k * agree - 1), squares * k / n - n
+        p = below((chi_squared - (k - 1 + excess)) / F.sqrt(2 * (k - 1 + 2 * excess)))
+        if k <= 32:
+            p = F.when(fits_even_spread(value, letters, chi_squared), 0.0).otherwise(p)
         order = lambda ones, zeros: F.abs(swaps(value, ones, zeros) - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         halves, parity = order(letters[: k // 2], letters[k // 2 :]), order(letters[::2], letters[1::2])
-        return F.struct(below(z).alias("p"), (F.greatest(halves, parity) < ODD_ORDER).alias("ordered"))
+        return F.struct(p.alias("p"), (F.greatest(halves, parity) < ODD_ORDER).alias("ordered"))
 
     value = span["value"]
     return (
