@@ -43,7 +43,7 @@ class Tree:
         self.low, self.high = (np.array(x) for x in zip(*boxes))
 
     def search(self, own: int, query: np.ndarray, best: tuple[np.ndarray, np.ndarray], k: int, bound: float) -> tuple[np.ndarray, np.ndarray]:
-        """The k best (scores, ids) among ``best`` and the rows of this tree that reach ``bound``."""
+        """The k best (scores, ids) among ``best`` and the rows of this tree that reach ``bound``; each id counts once."""
         limits = self.high @ np.maximum(query, 0) + self.low @ np.minimum(query, 0)
         heap = [(-limits[0], 0)]
         scores, ids = best
@@ -54,8 +54,11 @@ class Tree:
             if not below:
                 found = self.vectors[a:b] @ query
                 here = np.flatnonzero((found >= bound) & (self.ids[a:b] != own))
+                if not len(here):
+                    continue
                 scores, ids = np.concatenate([scores, found[here]]), np.concatenate([ids, self.ids[a:b][here]])
-                order = np.lexsort((ids, -scores))[:k]
+                order = np.lexsort((ids, -scores))
+                order = order[np.sort(np.unique(ids[order], return_index=True)[1])[:k]]
                 scores, ids = scores[order], ids[order]
                 if len(ids) == k:
                     bound = max(bound, scores[-1])
@@ -71,13 +74,15 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def top_products(vectors: DataFrame, is_query: str, key: str = "vec_id", vector: str = "embedding", k: int = 5, scale: int = 256) -> DataFrame:
-    """(query_id, rank, key, score): each query row's k largest inner products with other rows.
+    """(query_id, rank, key, score): each query's k largest inner products with rows of other keys.
 
     Components become ``floor(scale * x)``, so products are exact integers as
     long as they stay below 2**53; scores beyond the range of a long are cut to
     it.  ``is_query`` is an SQL condition over the columns of ``vectors``.  Ties
     go to the smaller key.  Vectors with null or non-finite components, and rows
     without a key, take no part; only vectors of equal length are compared.
+    Repeated rows count once: a neighbour by its largest product, and a query,
+    should its rows differ, by the smallest of its vectors of each length.
 
     Queries are broadcast in blocks of bounded size; each block is one pass over
     the rows without a shuffle of vectors.
@@ -86,13 +91,14 @@ def top_products(vectors: DataFrame, is_query: str, key: str = "vec_id", vector:
     scaled = F.transform("vector", lambda v: F.floor(v * scale).cast("double") if scale == 1 else F.expr("1.0D") * F.floor(v * scale))
     rows = usable(vectors, key, vector).withColumn("vector", scaled)
     asked = usable(vectors.where(is_query), key, vector).withColumn("vector", scaled)
-    sizes = asked.groupBy(F.size("vector").alias("size")).count().orderBy("size").collect()
+    asked = asked.groupBy("id", F.size("vector").alias("size")).agg(F.min("vector").alias("vector"))
+    sizes = asked.groupBy("size").count().orderBy("size").collect()
     schema = f"query_id long, `{key}` long, score long"
     found = spark.createDataFrame([], schema) if not sizes else None
     for size, count in sizes:
         blocks = -(-count // QUERIES)
         for block in range(blocks):
-            here = (F.size("vector") == size) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
+            here = (F.col("size") == size) & (F.pmod(F.xxhash64("id"), F.lit(blocks)) == block)
             part = asked.where(here).toArrow()
             queries = part["vector"].combine_chunks().flatten().to_numpy().reshape(-1, size)
             ids = part["id"].to_numpy()
@@ -105,6 +111,7 @@ def top_products(vectors: DataFrame, is_query: str, key: str = "vec_id", vector:
             hits = rows.where(F.size("vector") == size).mapInArrow(searcher(shared, k, key), schema)
             found = hits if found is None else found.union(hits)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), key))
+    found = found.groupBy("query_id", key).agg(F.max("score").alias("score"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", key, "score")
 
 

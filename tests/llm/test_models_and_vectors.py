@@ -65,6 +65,21 @@ def test_largest_products(spark, monkeypatch, leaf):
     assert nearest_vectors.top_products(df.limit(0), "vec_id % 10 = 0").count() == 0
 
 
+def test_repeated_rows_take_no_neighbour_away(spark):
+    draw = np.random.default_rng(9)
+    vectors = np.floor(draw.normal(0, 50, (60, 4)))
+    vectors[0] *= 100  # its largest product is with itself
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id bigint, embedding array<double>")
+    top = lambda rows: sorted(tuple(r) for r in nearest_vectors.top_products(rows, "vec_id % 6 = 0", scale=1).collect())
+    want = []
+    for i in range(0, 60, 6):
+        order = sorted((-int(s), j) for j, s in enumerate(vectors @ vectors[i]) if j != i)[:5]
+        want += [(i, n + 1, j, -s) for n, (s, j) in enumerate(order)]
+    assert top(df) == want
+    assert top(df.union(df.where("vec_id % 6 = 0")).repartition(3)) == want
+    assert top(df.union(df).union(df).repartition(5)) == want
+
+
 def test_tree_skips_far_boxes():
     draw = np.random.default_rng(8)
     vectors = np.concatenate([draw.normal(c, 0.1, (2000, 3)) for c in (-5, 5)])
