@@ -27,9 +27,16 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    others = simhash.near_duplicates(docs).where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group of near copies: the one with the smallest id, or any if none has an id.
+
+    Ids can be null or repeated, so rows are told apart by a key of their own.
+    It is stored, since a row read again could get another one.
+    """
+    rows = stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash.near_duplicates(rows, "row_key").join(rows.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = groups.groupBy("component_id").agg(first.alias("row_key")).select("row_key")
+    return rows.join(kept, "row_key", "left_semi").select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
