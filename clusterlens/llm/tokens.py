@@ -19,15 +19,16 @@ class Encoder:
     "dropped", or "leading" if it belongs to the word after it.  Both kinds
     never build a token across the start of such a unit, nor across the full
     stop or comma after a word, so the joined ids are those of the whole text.
-    Strings of special tokens are ordinary text.  Remembering fewer words takes
-    less memory and more time; the ids are the same.
+    Texts with the string of an added token, such as an end-of-text mark, go to
+    the library whole.  Remembering fewer words takes less memory and more time;
+    the ids are the same.
     """
 
     def __init__(self, path: str, blanks: str, known_words: int = KNOWN_WORDS):
         self.known_words = known_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # each task has one core
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.lead = {"dropped": "", "leading": " "}[blanks]
         self.marks = dict(zip(".,", self.library([".", ","])))
         upper, lower = self.library(["A", "a"])
@@ -56,6 +57,8 @@ class Encoder:
         if not text:
             return b""
         body = text.decode("utf-8", "replace")
+        if any(mark in body for mark in self.added):
+            return self.library([body])[0]
         flat = body.replace("\n", " ")
         if self.lead and " ".join(body.split()) != flat:  # a run of white space can be one token
             return self.library([body])[0]
