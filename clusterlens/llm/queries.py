@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``benchmark`` and ``embeddings``.
+"""Corpus jobs over the tables ``documents``, ``benchmark``, ``embeddings`` and ``pages``.
 
 Each function takes a session and the folder of the tables.
 """
@@ -8,7 +8,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clusterlens.llm import decontamination, language_id, nearest_vectors, packing, personal_data, repeats, secrets, sharding, simhash, token_files
+from clusterlens.llm import (
+    decontamination,
+    language_id,
+    lexical_search,
+    nearest_vectors,
+    packing,
+    pages,
+    personal_data,
+    repeats,
+    resampling,
+    secrets,
+    sharding,
+    simhash,
+    token_files,
+)
 from clusterlens.llm.tokens import tokenizer_file
 from clusterlens.session import fresh_work_path, read_table
 
@@ -84,3 +98,19 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = repeats.without_repeats(texts(spark, data_dir))
     digest = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
     return kept.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without menus, adverts and other parts of the site."""
+    found = pages.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and the twentieth that is drawn by it."""
+    return resampling.resampled(texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_for_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best by its words."""
+    return lexical_search.best_documents(texts(spark, data_dir), read_table(spark, data_dir, "benchmark"))
