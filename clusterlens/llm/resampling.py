@@ -124,7 +124,7 @@ def resampled(
     named = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("key").cast("string"), F.lit("")))
     chance = (F.conv(F.substring(F.sha2(named.cast("binary"), 256), 1, 8), 16, 10).cast("double") + 0.5) / float(1 << 32)
     scored = weighed.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(chance))))
-    return ranked(scored, F.col("n_words") >= least_words, percent).withColumnRenamed("key", key)
+    return ranked(stored(scored, "weights"), F.col("n_words") >= least_words, percent).withColumnRenamed("key", key)
 
 
 def ranked(scored: DataFrame, eligible, percent: int) -> DataFrame:
