@@ -4,7 +4,8 @@
 tables behind (accepted records, quarantined lines with their reason, per-file
 counts).  ``detect_anomalies_from_landing`` runs the whole detector job from
 those lines: ingest, fit the k=180 mixed-feature detector, save it and write
-the flagged records.
+the flagged records.  ``infer_landing_types`` finds the type of each field and
+the values that break it.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from clusterlens.operators import anomaly as A
 from clusterlens.plans.fitted import DETECTOR_K, fit_detector
 from clusterlens.schema import RECORD_NAMES
 from clusterlens.session import fresh_work_path, read_table
+from clusterlens.sources import inference
 from clusterlens.sources.landing import ingest_lines
 
 
@@ -48,3 +50,17 @@ def detect_anomalies_from_landing(spark: SparkSession, data_dir: str, out: str |
     )
     flagged.write.mode("overwrite").parquet(f"{base}/flagged")
     return spark.read.parquet(f"{base}/flagged")
+
+
+def infer_landing_types(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The type of each field of the landing lines, and how many values break it.
+
+    The report is written to ``types`` under ``out``, and every breaking value
+    with its file, line and field to ``breaking_values``.
+    """
+    base = out or fresh_work_path(spark, "landing-types")
+    values = inference.field_values(read_table(spark, data_dir, "conn_lines"))
+    inference.types_of_counts(inference.type_counts(values)).write.parquet(f"{base}/types")
+    types = spark.read.parquet(f"{base}/types")
+    inference.breaking_values(values, types).write.parquet(f"{base}/breaking_values")
+    return types
