@@ -72,13 +72,13 @@ def _sweep_frame(spark: SparkSession, results: list[dict]) -> DataFrame:
 
 
 # Saved models -----------------------------------------------------------------
-def _save_centres(spark: SparkSession, path: str, model: KMeansFit) -> None:
+def save_centres(spark: SparkSession, path: str, model: KMeansFit) -> None:
     spark.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(model.centres)], "cluster int, center array<double>"
     ).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def _load_centres(spark: SparkSession, path: str) -> KMeansFit | None:
+def load_centres(spark: SparkSession, path: str) -> KMeansFit | None:
     import numpy as np
 
     stored = saved_table(spark, path)
@@ -91,7 +91,7 @@ def _load_centres(spark: SparkSession, path: str) -> KMeansFit | None:
 def _saved_raw_fit(spark: SparkSession, data_dir: str, name: str, k: int, params: FitParams) -> KMeansFit:
     """Load a raw-numeric fit saved under ``name`` for this input, fitting it once if absent."""
     path = work_path(spark, "models", f"{name}-{input_tag(spark, data_dir, setting=(k, params))}")
-    model = _load_centres(spark, path)
+    model = load_centres(spark, path)
     if model is None:
         names, table = numeric_table(spark, data_dir)
         data = prepared(table)
@@ -99,7 +99,7 @@ def _saved_raw_fit(spark: SparkSession, data_dir: str, name: str, k: int, params
             model = fit(data, names, k, params)
         finally:
             data.unpersist()
-        _save_centres(spark, path, model)
+        save_centres(spark, path, model)
     return model
 
 
