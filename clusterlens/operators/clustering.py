@@ -115,7 +115,7 @@ def lloyd(
         active = set(current)
         while active:
             models = {int(s): current[s].copy() for s in sorted(active)}
-            sums = _round_sums(data, models, d)
+            sums = round_sums(data, models, d)
             for s in list(active):
                 st = state[s]
                 k = current[s].shape[0]
@@ -137,7 +137,7 @@ def lloyd(
         data.unpersist()
 
 
-def _round_sums(data: DataFrame, models: dict[int, np.ndarray], d: int) -> dict[int, tuple[np.ndarray, float, np.ndarray]]:
+def round_sums(data: DataFrame, models: dict[int, np.ndarray], d: int) -> dict[int, tuple[np.ndarray, float, np.ndarray]]:
     """Per model: (rows per cluster, total squared distance, coordinate sums per cluster).
 
     Partials leave each partition in long form, one value per (model, cluster,
