@@ -57,15 +57,21 @@ def fit_kmeans(
 
 
 def fit_vectors(
-    vectors: DataFrame, k: int, seed: int = 42, max_iter: int = 20, tol: float = 1e-4, init_mode: str = "k-means||"
+    vectors: DataFrame,
+    k: int,
+    seed: int = 42,
+    max_iter: int = 20,
+    tol: float = 1e-4,
+    init_mode: str = "k-means||",
+    weight: str | None = None,
 ) -> KMeansFit:
-    """Fit MLlib k-means on the vector column ``features``, dense or sparse."""
+    """Fit MLlib k-means on the vector column ``features``, dense or sparse; ``weight`` names a column of row weights."""
     from pyspark.ml.clustering import KMeans
 
     if k < 2:
         raise ValueError("k-means needs k >= 2")
     km = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, initMode=init_mode, featuresCol="features")
-    model = km.fit(vectors)
+    model = (km.setWeightCol(weight) if weight else km).fit(vectors)
     centres = np.asarray([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()], dtype=np.float64)
     summary = model.summary if model.hasSummary else None
     return KMeansFit(

@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from clusterlens.functions.matching import best_pairs
 from clusterlens.operators import merging
+from clusterlens.operators.centres import load_centre_sets
 from clusterlens.operators.clustering import KMeansFit
+from clusterlens.operators.coreset import weighted_coreset
 from clusterlens.operators.features import fit_features
+from clusterlens.operators.scoring import score_sets
 from clusterlens.operators.sweeps import FitParams
+from clusterlens.operators.tables import complete_condition
 from clusterlens.plans import choosing_k
+from clusterlens.schema import NUMERIC
 
 
 def test_best_pairs_equal_all_permutations():
@@ -87,3 +92,21 @@ def test_curve_of_the_records(spark, tiny):
         assert curve[k]["total_cost"] >= curve[k + 1]["total_cost"] and curve[k]["weighted_entropy"] >= curve[k + 1]["weighted_entropy"]
     placed = choosing_k.records_at_k(spark, tiny, 12)
     assert placed.count() == curve[1]["n_rows"] and placed.select("cluster").distinct().count() == 12
+
+
+def test_coreset_costs_what_all_rows_cost(spark, small):
+    """Saved centre sets, which the draw never saw, cost about the same on the weighted rows."""
+    records = spark.read.parquet(f"{small}/conn_records.parquet").filter(complete_condition(NUMERIC))
+    drawn = choosing_k.weighted_coreset(spark, small).collect()
+    x, weight = np.array([r["features"] for r in drawn]), np.array([r["weight"] for r in drawn])
+    assert len(drawn) <= 5000 and weight.min() >= 1 and weight.sum() == pytest.approx(records.count(), rel=0.1)
+    sets = load_centre_sets(spark.read.parquet(f"{small}/centroid_sets.parquet"))
+    costs = {r["set_id"]: r["cost"] for r in score_sets(records, sets, []).groupBy("set_id").agg(F.sum("sq_distance").alias("cost")).collect()}
+    for name, centres in sets.items():
+        near = ((x[:, None, :] - centres[None]) ** 2).sum(-1).min(axis=1)
+        assert (weight * near).sum() == pytest.approx(costs[name], rel=0.1)
+
+
+def test_small_tables_are_their_own_coreset(spark, blobs):
+    drawn = weighted_coreset(blobs, ["x", "y"], ["id"], size=900).collect()
+    assert {r["id"] for r in drawn} == set(range(900)) and {r["weight"] for r in drawn} == {1.0}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import numpy as np
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from clusterlens.operators import anomaly as A
 from clusterlens.operators.features import fit_features
+from clusterlens.operators.periods import daily_summaries, period_thresholds
 from clusterlens.plans import detector_use as D
 from clusterlens.plans import fitted
-from clusterlens.schema import NUMERIC
+from clusterlens.schema import NUMERIC, RECORD_NAMES
 
 ROWS = [(1.0, "a", "x"), (2.0, "b", "x"), (4.0, "a", "x"), (8.0, "c", "x"), (8.0, "it's", "x")]
 
@@ -61,12 +63,50 @@ def test_reasons_of_flags(spark, tiny):
     for r in rows:
         source = stored[r["conn_id"], r["ingest_ts"]]
         if r["cluster"] is None:
-            bad = [n for n in NUMERIC if source[n] is None or source[n] != source[n]]
-            assert r["reasons"] == bad + [c for c, v in known.items() if source[c] not in v] and r["shares"] is None
+            bad = [n for n in RECORD_NAMES if (source[n] not in known[n] if n in known else n in NUMERIC and (source[n] is None or source[n] != source[n]))]
+            assert r["reasons"] == bad and r["shares"] is None
         else:
             assert len(r["reasons"]) == 3 and r["shares"] == sorted(r["shares"], reverse=True) and sum(r["shares"]) <= 1 + 1e-9
 
 
+def test_missing_columns_are_named_in_table_order(spark, tiny, scratch):
+    """A made-up connection without a service and without sent bytes."""
+    for table in ("conn_records", "live_conns"):
+        rows = spark.read.parquet(os.path.join(tiny, f"{table}.parquet"))
+        if table == "live_conns":
+            gone = F.lit(None)
+            rows = rows.limit(1).withColumns({"src_bytes": gone.cast("bigint"), "service": gone.cast("string"), "flag": F.lit("SF"), "protocol_type": F.lit("tcp")})
+            rows = rows.fillna(0, [n for n in NUMERIC if n != "src_bytes"])
+        rows.write.parquet(f"{scratch}/{table}.parquet")
+    (row,) = D.explain_live_anomalies(spark, scratch).collect()
+    assert row["reasons"] == ["service", "src_bytes"]
+
+
+def test_thresholds_of_periods(spark, tiny):
+    """Every period's threshold and flags equal a count over its scored rows."""
+    det, days = fitted.saved_detector(spark, tiny), {}
+    for table in ("conn_records", "live_conns"):
+        rows = spark.read.parquet(os.path.join(tiny, f"{table}.parquet")).withColumn("day", F.to_date("ts"))
+        for r in A.score(det, rows, ["day"]).collect():
+            days.setdefault(r["day"], []).append(r["sq_distance"])
+    found = {(r["first_day"], r["last_day"]): tuple(r)[2:] for r in D.thresholds_by_period(spark, tiny).collect()}
+    assert found.keys() == {(a, b) for a in days for b in days if a <= b}
+    for (a, b), (n_scored, threshold, n_flagged) in found.items():
+        own = sorted((x for d, rows in days.items() if a <= d <= b for x in rows if x is not None), reverse=True)
+        assert n_scored == len(own) and threshold == (own[min(100, len(own)) - 1] if own else None)
+        assert n_flagged == sum(x >= threshold for x in own)
+
+
+def test_day_without_distances(spark):
+    day = [dt.date(2026, 5, d) for d in (1, 2, 4)]
+    rows = [(day[0], None), (None, 9.0), *[(day[1], 2.0)] * 3, (day[1], 1.0), (day[2], 3.0), (day[2], None)]
+    found = period_thresholds(daily_summaries(spark.createDataFrame(rows, "day date, sq_distance double"), 2), 2).collect()
+    assert {(r[0].day, r[1].day): tuple(r)[2:] for r in found} == {
+        (1, 1): (0, None, 0), (1, 2): (4, 2.0, 3), (1, 4): (5, 2.0, 4), (2, 2): (4, 2.0, 3), (2, 4): (5, 2.0, 4), (4, 4): (1, 3.0, 1)
+    }
+    assert period_thresholds(daily_summaries(spark.createDataFrame([], "day date, sq_distance double"))).collect() == []
+
+
 def test_labels_of_new_traffic(spark, tiny):
     rows = D.label_new_traffic(spark, tiny).collect()
     live = spark.read.parquet(os.path.join(tiny, "live_conns.parquet"))
