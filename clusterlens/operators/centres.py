@@ -2,7 +2,7 @@
 
 A centre set is a table ``(set_id, cluster, center ARRAY<DOUBLE>)``.  Before a
 set scores anything it must pass :func:`check_centre_sets`; only usable sets
-are ever collected to the driver, and only after their size is checked.
+are ever collected to the driver.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from clusterlens.schema import NUMERIC
 
-# Upper bound on the centre coordinates collected to the driver (8 MB of doubles).
-MAX_CENTRE_VALUES = 1_000_000
-
 
 def check_centre_sets(centre_sets: DataFrame, dim: int = len(NUMERIC)) -> DataFrame:
     """One row per set: k, min_len, max_len, n_same, usable.
@@ -65,30 +62,20 @@ def usable_centre_rows(centre_sets: DataFrame, dim: int = len(NUMERIC)) -> DataF
 
 
 def load_centre_sets(
-    centre_sets: DataFrame,
-    dim: int = len(NUMERIC),
-    set_ids: Sequence[int] | None = None,
-    max_values: int = MAX_CENTRE_VALUES,
+    centre_sets: DataFrame, dim: int = len(NUMERIC), set_ids: Sequence[int] | None = None
 ) -> dict[int, np.ndarray]:
     """Collect usable centre sets to the driver as ``{set_id: k x dim array}``.
 
-    At most one row past the size limit is ever collected; a model too large to
-    ship to every task is an error, not a silent truncation.
+    Sets of any size are read whole; scoring sends large ones to the executors
+    in blocks.
     """
     rows = usable_centre_rows(centre_sets, dim)
     if set_ids is not None:
         rows = rows.filter(F.col("set_id").isin([int(s) for s in set_ids]))
-    limit = max_values // max(dim, 1)
-    collected = rows.select("set_id", "cluster", "center").limit(limit + 1).collect()
-    if len(collected) > limit:
-        raise ValueError(f"more than {limit} centres of {dim} values: over the limit of {max_values} values")
-    out: dict[int, list[tuple[int, list[float]]]] = {}
-    for r in collected:
-        out.setdefault(int(r["set_id"]), []).append((int(r["cluster"]), list(r["center"])))
-    return {
-        s: np.asarray([c for _, c in sorted(v, key=lambda t: t[0])], dtype=np.float64)
-        for s, v in sorted(out.items())
-    }
+    out: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for r in rows.select("set_id", "cluster", "center").toLocalIterator():
+        out.setdefault(int(r["set_id"]), []).append((int(r["cluster"]), np.asarray(r["center"], dtype=np.float64)))
+    return {s: np.vstack([c for _, c in sorted(v, key=lambda t: t[0])]) for s, v in sorted(out.items())}
 
 
 def centre_table(centre_sets: DataFrame, features: Sequence[str] = NUMERIC) -> DataFrame:

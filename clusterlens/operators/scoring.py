@@ -32,6 +32,8 @@ from clusterlens.session import spread
 
 #: Parts of a group that are ranked on their own before the group as a whole.
 RANKED_PARTS = 256
+#: Centre coordinates that travel to the executors in one piece (8 MB of doubles).
+BLOCK_VALUES = 1_000_000
 
 
 def stage_doubles(
@@ -82,7 +84,7 @@ def _with_nearest(
     small = {m: c for m, c in models.items() if c.shape[0] * len(fcols) <= limit}
     wide = {m: c for m, c in models.items() if m not in small}
     arrays = [distance_array(fcols, c.tolist()).alias(f"__d{m}") for m, c in small.items()]
-    structs = [nearest_centre_vectorised(fcols, c).alias(f"__w{m}") for m, c in wide.items()]
+    structs = [nearest_of_blocks(fcols, c).alias(f"__w{m}") for m, c in wide.items()]
     staged = base.select(*keep, "__ok", *arrays, *structs)
     out_cols = []
     names: dict[int, tuple[str, str]] = {}
@@ -97,6 +99,16 @@ def _with_nearest(
     return staged.select(*keep, *out_cols), names
 
 
+def nearest_of_blocks(values: Sequence[str], centres: np.ndarray) -> Column:
+    """Struct (cluster, sq_distance) of the nearest centre, with a large model scored block by block."""
+    rows = max(1, BLOCK_VALUES // max(1, len(values)))
+    blocks = [(at, nearest_centre_vectorised(values, centres[at : at + rows])) for at in range(0, len(centres), rows)]
+    if len(blocks) == 1:
+        return blocks[0][1]
+    found = F.array(*[F.struct(b["sq_distance"].alias("d"), (b["cluster"] + at).alias("c")) for at, b in blocks])
+    return F.transform(F.array(F.array_min(found)), lambda x: F.struct(x["c"].alias("cluster"), x["d"].alias("sq_distance")))[0]
+
+
 def assign_clusters(
     df: DataFrame,
     centres: np.ndarray,

@@ -39,8 +39,8 @@ def vector_sql(names: Sequence[str]) -> str:
 
 
 def prepared(df: DataFrame) -> DataFrame:
-    """Spread a feature table over the cores and cache it for repeated passes."""
-    return spread(df).persist()
+    """Deal a feature table evenly over its partitions, at least one for each core, and cache it for repeated passes."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())).persist()
 
 
 def fit(df: DataFrame, space: Space, k: int, params: FitParams) -> KMeansFit:

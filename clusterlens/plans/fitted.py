@@ -40,7 +40,6 @@ WIDE_KS = list(range(60, 271, 30))
 DETECTOR_K = 180
 THRESHOLD_RANK = 100
 RANKS = (10, 100, 1000)
-SAMPLED_PER_CLUSTER = 20
 
 _SWEEP_SCHEMA = "k int, n_rows bigint, total_cost double, mean_cost double"
 
@@ -375,12 +374,10 @@ def sampled_cost_sweep(spark: SparkSession, data_dir: str, fraction: float = 0.0
 
     Each k is fitted on the sample only (cheap); ``sample_mean_cost`` scores the
     sample and ``full_mean_cost`` every complete record, for all k in one
-    map-only pass, showing how well the sample stands in.  A small table gives a
-    larger share of its rows, so that each cluster has SAMPLED_PER_CLUSTER of
-    them on average.
+    map-only pass, showing how well the sample stands in.  A sample of fewer
+    distinct rows than k gives fewer clusters.
     """
     names, table = numeric_table(spark, data_dir, keep=["conn_id"])
-    fraction = min(1.0, max(fraction, SAMPLED_PER_CLUSTER * max(RAW_KS) / max(1, table.count())))
     sample = table.filter(keyed_sample_condition(F.col("conn_id"), fraction, seed)).drop("conn_id")
     full = table.drop("conn_id")
     data = prepared(sample)

@@ -81,3 +81,13 @@ def test_given_centres_against_brute_force(spark, tiny):
         d = np.array([sum((xi - ci) * (xi - ci) for xi, ci in zip(x, row)) for row in c])
         assert r["cluster"] == int(np.flatnonzero(d == d.min())[0])
         assert r["sq_distance"] == pytest.approx(d.min(), rel=1e-12)
+
+
+def test_large_models_are_scored_in_blocks(spark, monkeypatch):
+    """A model in many blocks gives the clusters and distances that it gives in one piece, ties included."""
+    draw = np.random.default_rng(4)
+    centres = draw.integers(0, 4, (300, 3)).astype(float)
+    df = spark.createDataFrame([(i, *map(float, draw.integers(0, 5, 3))) for i in range(200)] + [(200, None, 1.0, 1.0)], "id long, a double, b double, c double")
+    whole = S.assign_clusters(df, centres, ["a", "b", "c"]).orderBy("id").collect()
+    monkeypatch.setattr(S, "BLOCK_VALUES", 70)
+    assert S.assign_clusters(df, centres, ["a", "b", "c"]).orderBy("id").collect() == whole
