@@ -4,22 +4,24 @@ Known forms are assignments to words like ``password``, access key ids and long
 hexadecimal strings.  Other long strings face a battery of randomness tests in
 the alphabet of their likely encoding (hexadecimal, base 32 or base 64):
 
-* chi-squared: are the characters much more evenly spread than those of text?
-  Longer strings carry more evidence, as the test's expected value under
-  ordinary text grows with the length.  Keys in the small alphabets are too
-  short for that.  So a hexadecimal or base-32 string also passes if its
-  characters, and its share of digits, fit an even spread.
+* chi-squared: in base 64, are the characters much more evenly spread than those
+  of text?  In the small alphabets, where keys are too short to show that, do
+  they fit an even spread?
+* likelihood, in the small alphabets: how much more likely are the characters
+  under an even spread than in ordinary text or numbers?  Longer strings carry
+  more evidence in both tests.
 * runs: do characters change between the two halves of the alphabet as often
   as chance would have it?
 * serial correlation: the same for odd and even places of the alphabet.
 
 All strings of a document form one family.  A step-up procedure over p-values,
-weighted by length, bounds the share of false finds among them.  Strings that fit
-an even spread come first in it, whatever else the document holds.
+weighted by length, bounds the share of false finds among them.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +35,20 @@ PATTERNS = {
     "hex": "[0-9a-f]{24,}",
     "random": "[A-Za-z0-9+/_-]{24,}",
 }
-#: Name, characters in order, and how often two characters of ordinary strings in that alphabet agree.
+#: Name and characters of each alphabet in order.
 ALPHABETS = {
-    "hex": ("0123456789abcdef", 0.1),
-    "base32": ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.065),
-    "base64": ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.065),
+    "hex": "0123456789abcdef",
+    "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
+}
+#: How often each character of a small alphabet, in that order, stands in a thousand of ordinary strings: numbers
+#: for hexadecimal; for base 32 the words of English, French, German and Spanish texts, with few digits inside.
+ORDINARY = {
+    "hex": [97] * 10 + [5] * 6,
+    "base32": [91, 15, 33, 44, 152, 13, 18, 27, 73, 4, 6, 45, 28, 77, 58, 23, 6, 66, 72, 69, 45, 14, 10, 3, 7, 5] + [6] * 6,
 }
+#: How often two characters of an ordinary base-64 string agree.
+AGREE = 0.065
 #: Accepted share of false finds; largest deviation of runs and serial correlation from chance, in deviations.
 FALSE_FINDS, ODD_ORDER = 0.01, 3.3
 #: Deviations from an even spread that one in a hundred random strings exceeds.
@@ -50,13 +60,21 @@ def below(z: Column) -> Column:
     return 1 / (1 + F.exp(-1.5976 * z - 0.07056 * z * z * z))
 
 
-def fits_even_spread(value: Column, letters: str, chi_squared: Column) -> Column:
-    """Whether random characters of the alphabet would be as uneven, and hold as few digits, in over one of 100 strings."""
-    part = 2 / (9 * (len(letters) - 1))
-    most = (len(letters) - 1) * (1 - part + UNEVEN * part**0.5) ** 3  # Wilson and Hilferty's approximation
-    n, share = F.length(value), sum(c.isdigit() for c in letters) / len(letters)
-    digits = n - F.length(F.translate(value, "0123456789", ""))
-    return (chi_squared <= most) & (digits >= n * share - UNEVEN * F.sqrt(n * share * (1 - share)))
+def fits_even_spread(size: int, chi_squared: Column) -> Column:
+    """Whether random characters of an alphabet of this size would be as uneven in over one of 100 strings."""
+    part = 2 / (9 * (size - 1))
+    return chi_squared <= (size - 1) * (1 - part + UNEVEN * part**0.5) ** 3  # Wilson and Hilferty's approximation
+
+
+def chance_in_text(counts: Column, ordinary: list[int]) -> Column:
+    """Probability that an ordinary string looks as evenly drawn as one with these counts of characters."""
+    share = [n / sum(ordinary) for n in ordinary]
+    gain = [-math.log(p * len(share)) for p in share]
+    mean = sum(p * g for p, g in zip(share, gain))
+    spread = sum(p * g * g for p, g in zip(share, gain)) - mean * mean
+    n = F.aggregate(counts, F.lit(0), lambda s, c: s + c)
+    total = F.aggregate(F.zip_with(counts, F.lit(gain), lambda c, g: c * g), F.lit(0.0), lambda s, x: s + x)
+    return F.when(n > 0, below((n * mean - total) / F.sqrt(n * spread))).otherwise(1.0)
 
 
 def swaps(text: Column, ones: str, zeros: str) -> Column:
@@ -67,25 +85,31 @@ def swaps(text: Column, ones: str, zeros: str) -> Column:
 
 
 def tested(span: Column) -> Column:
-    """Battery of one string: p-value of its evenness under ordinary text (0 if it fits an even spread), and whether its order looks random."""
+    """Battery of one string: p-value of its characters under ordinary strings, and whether their order looks random."""
+
+    def counted(value: Column, letters: str) -> Column:
+        return F.transform(F.split(F.lit(letters), ""), lambda c: F.length(value) - F.length(F.replace(value, c, F.lit(""))))
 
-    def battery(value: Column, letters: str, agree: float) -> Column:
+    def battery(value: Column, alphabet: str) -> Column:
+        letters = ALPHABETS[alphabet]
         n, k = F.length(value), len(letters)
-        counts = F.transform(F.split(F.lit(letters), ""), lambda c: F.length(value) - F.length(F.replace(value, c, F.lit(""))))
-        squares = F.aggregate(counts, F.lit(0.0), lambda s, c: s + c.cast("double") * c)
-        excess, chi_squared = n * (k * agree - 1), squares * k / n - n
-        p = below((chi_squared - (k - 1 + excess)) / F.sqrt(2 * (k - 1 + 2 * excess)))
-        if k <= 32:
-            p = F.when(fits_even_spread(value, letters, chi_squared), 0.0).otherwise(p)
+        squares = F.aggregate(counted(value, letters), F.lit(0.0), lambda s, c: s + c.cast("double") * c)
+        chi_squared = squares * k / n - n
+        if alphabet in ORDINARY:
+            inner = F.regexp_replace(value, "[0-9]+$", "") if alphabet == "base32" else value  # words often end in a number
+            p = F.when(fits_even_spread(k, chi_squared), chance_in_text(counted(inner, letters), ORDINARY[alphabet])).otherwise(1.0)
+        else:
+            excess = n * (k * AGREE - 1)
+            p = below((chi_squared - (k - 1 + excess)) / F.sqrt(2 * (k - 1 + 2 * excess)))
         order = lambda ones, zeros: F.abs(swaps(value, ones, zeros) - (n - 1) / 2) / F.sqrt((n - 1) / 4)
         halves, parity = order(letters[: k // 2], letters[k // 2 :]), order(letters[::2], letters[1::2])
         return F.struct(p.alias("p"), (F.greatest(halves, parity) < ODD_ORDER).alias("ordered"))
 
     value = span["value"]
     return (
-        F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), battery(F.lower(value), *ALPHABETS["hex"]))
-        .when(value.rlike("^[A-Z2-7]+$"), battery(value, *ALPHABETS["base32"]))
-        .otherwise(battery(F.translate(value, "-_", "+/"), *ALPHABETS["base64"]))
+        F.when(value.rlike("^([0-9a-f]+|[0-9A-F]+)$"), battery(F.lower(value), "hex"))
+        .when(value.rlike("^[A-Z2-7]+$"), battery(value, "base32"))
+        .otherwise(battery(F.translate(value, "-_", "+/"), "base64"))
     )
 
 
