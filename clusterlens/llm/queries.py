@@ -69,9 +69,10 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training shard of each document, of 256 shards."""
-    names = [f"shard-{i:03d}" for i in range(256)]
-    return sharding.with_shard(read_table(spark, data_dir, "documents").select("doc_id"), names)
+    """Write all documents to 256 training shards, and list where each one lies."""
+    folder, names = fresh_work_path(spark, "shards"), [f"shard-{i:03d}" for i in range(256)]
+    sharding.write_shards(sharding.with_shard(read_table(spark, data_dir, "documents"), names), folder)
+    return spark.read.parquet(folder).select("doc_id", "slot", "shard")
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,6 +35,12 @@ def opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a URI of the file system that Spark itself takes it for."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toString()
+
+
 class SequenceWriter:
     """Cuts a run of token ids into sequences and writes them in full batches.
 
@@ -116,6 +122,8 @@ def write_token_files(
     rows with equal keys are ordered by their text.
     """
 
+    folder = qualified(df.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, last = encoder(tokenizer, blanks).encode, np.array([end], "<u4").tobytes()
         path = f"{folder.rstrip('/')}/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.arrow"
