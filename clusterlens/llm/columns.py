@@ -43,21 +43,22 @@ def with_text_columns(
     fields = StructType.fromDDL(fields) if isinstance(fields, str) else fields
     new = {f.name for f in fields}
     kept = [c for c in df.columns if c not in new]
-    source = df.select(*[f"`{c}`" for c in kept], df[text].alias("__text"))
+    at = kept.index(text) if text in kept else len(kept)  # a text that stays is sent only once
+    source = df.select(*[f"`{c}`" for c in kept], *([df[text].alias("__text")] if at == len(kept) else []))
     schema = StructType([df.schema[c] for c in kept] + list(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute, arrow = prepare(), to_arrow_schema(StructType(list(fields)))
         for batch in batches:
-            for part in slices(batch, len(kept)):
-                texts = part.column(len(kept)).cast(pa.binary()).to_pylist()
+            for part in slices(batch, at):
+                texts = part.column(at).cast(pa.binary()).to_pylist()
                 more = [part.column(kept.index(c)).to_pylist() for c in using]
                 made = [
                     pa.array(values, type=f.type, from_pandas=False if isinstance(values, np.ndarray) else None)
                     for values, f in zip(compute(texts, *more), arrow, strict=True)
                 ]
                 names = [*kept, *arrow.names]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], *made], names=names)
+                yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *made], names=names)
 
     return source.mapInArrow(run, schema)
 
