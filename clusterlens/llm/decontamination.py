@@ -35,24 +35,46 @@ def words(text: bytes | None) -> list[bytes]:
 
 
 class GramSet:
-    """Hash set of the n-grams of benchmark items, kept as word numbers."""
+    """Hash set of the n-grams of benchmark items.
+
+    All items' words lie in one array of word numbers, and an n-gram is kept as
+    its hash and its place there, so the set takes a few times the memory of
+    the texts.
+    """
 
     def __init__(self, items: list[tuple[str | None, bytes | None]], n: int):
         self.vocabulary: dict[bytes, int] = {}
-        grams: dict[tuple[int, ...], set[str]] = {}
-        for item, text in items:
-            ids = [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words(text)]
-            for i in range(max(1, len(ids) - n + 1) if ids else 0):
-                grams.setdefault(tuple(ids[i : i + n]), set()).update([] if item is None else [item])
+        self.names = [item for item, _ in items]
+        parts = []
+        for _, text in items:
+            own = words(text)
+            parts.append(np.fromiter((self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in own), np.uint32, len(own)))
+        sizes = np.array([len(p) for p in parts], np.int64)
+        self.ids = np.concatenate([np.empty(0, np.uint32), *parts])
+        first = np.cumsum(sizes) - sizes
         self.by_length = {}
-        for length in sorted({len(g) for g in grams}):
-            found = [g for g in grams if len(g) == length]
-            rows = np.array(found, np.uint64)
-            hashes = self.rolling(rows.ravel(), length)[::length]
-            order = np.argsort(hashes, kind="stable")
-            table = np.zeros(1 << FILTER_BITS, bool)
-            table[self.slot(hashes)] = True
-            self.by_length[length] = (hashes[order], rows[order], [sorted(grams[found[k]]) for k in order], table)
+        for length in np.unique(np.minimum(sizes[sizes > 0], n)).tolist():
+            having = np.flatnonzero(np.minimum(sizes, n) == length)
+            counts = sizes[having] - length + 1
+            owners = np.repeat(having.astype(np.int32), counts)
+            starts = np.arange(counts.sum()) + np.repeat(first[having] - np.cumsum(counts) + counts, counts)
+            self.by_length[length] = self.grouped(self.rolling(self.ids, length)[starts], starts, owners, length)
+
+    def grouped(self, hashes: np.ndarray, starts: np.ndarray, owners: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+        """Hash and place of each different n-gram, where its owners begin, all owners, and a filter of hashes."""
+        order = np.lexsort((owners, hashes))
+        hashes, starts, owners = hashes[order], starts[order], owners[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        for j in range(length):
+            held = self.ids[starts + j]
+            new[1:] |= held[1:] != held[:-1]
+        kept = new.copy()  # an item that holds an n-gram twice owns it once
+        kept[1:] |= owners[1:] != owners[:-1]
+        table = np.zeros(1 << FILTER_BITS, bool)
+        table[self.slot(hashes)] = True
+        begins = np.append(np.flatnonzero(new[kept]), np.count_nonzero(kept))
+        return hashes[new], starts[new], begins, owners[kept], table
 
     @staticmethod
     def slot(hashes: np.ndarray) -> np.ndarray:
@@ -69,14 +91,17 @@ class GramSet:
     def find(self, ids: np.ndarray) -> list[tuple[int, int, list[str]]]:
         """(start, length, items) of every window of ``ids`` that is in the set."""
         out = []
-        for length, (hashes, rows, items, table) in self.by_length.items():
+        for length, (hashes, starts, begins, owners, table) in self.by_length.items():
             seen = self.rolling(ids, length)
             at = np.flatnonzero(table[self.slot(seen)])
             first = np.searchsorted(hashes, seen[at], "left")
             last = np.searchsorted(hashes, seen[at], "right")
             for start, a, b in zip(at[last > first], first[last > first], last[last > first]):
                 window = ids[start : start + length]
-                out += [(int(start), length, items[k]) for k in range(a, b) if np.array_equal(rows[k], window)]
+                for k in range(a, b):
+                    if np.array_equal(self.ids[starts[k] : starts[k] + length], window):
+                        names = [self.names[i] for i in owners[begins[k] : begins[k + 1]]]
+                        out.append((int(start), length, [x for x in names if x is not None]))
         return out
 
 
