@@ -7,12 +7,14 @@ all its variants of up to ``radius`` flips, and equal variants show the links.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clusterlens.llm.columns import with_text_columns
@@ -22,6 +24,8 @@ from clusterlens.llm.components import connected_components, stored
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Variants that one group of the shuffle holds on average, and that a task sorts at once.
 GROUP_VARIANTS, SORTED_VARIANTS = 4_000_000, 4_000_000
+#: A group with more than this many times its share of variants is split by so many further bits, down to the last depth.
+UNEVEN, FURTHER, DEEPEST = 4, 6, 56
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 #: Shingles whose bits are counted together.
 COUNTED = 1 << 15
@@ -133,6 +137,58 @@ def linked_in_group(prints: np.ndarray, ids: np.ndarray, route: int, routing: in
     return ids[moved], ids[root[moved]]
 
 
+def masks_within(bits: int, most: int) -> Column:
+    """Array of all masks of ``bits`` bits with at most ``most`` of them set."""
+    return F.lit([int(m) for m in np.concatenate(flips(list(range(bits)), most))]).cast("array<long>")
+
+
+def routed(distinct: DataFrame, routing: int, radius: int) -> DataFrame:
+    """``distinct`` with the groups that its fingerprints' variants fall into (``depth``, ``route``).
+
+    A group takes the variants that begin with the same bits: ``routing`` of
+    them at first.  Copies of one document have fingerprints close together and
+    crowd a few groups.  Those are split by further bits until none is far
+    larger than planned, so that a large family is spread over many tasks.
+    """
+    prefix = lambda depth: F.shiftrightunsigned("fingerprint", 64 - depth) if depth else F.lit(0).cast("long")
+    depth, settled = routing, []
+    rows = distinct.select("*", F.explode(F.transform(masks_within(depth, radius), lambda m: prefix(routing).bitwiseXOR(m))).alias("route"))
+    while True:
+        spent = F.bit_count(prefix(depth).bitwiseXOR(F.col("route")))
+        left = np.cumsum([comb(64 - depth, k) for k in range(radius + 1)])[::-1].tolist()
+        filed = rows.withColumn("depth", F.lit(depth))
+        if depth >= DEEPEST:
+            return reduce(DataFrame.union, settled, filed)
+        sizes = rows.groupBy("route").agg(F.sum(F.lit(left)[spent]).alias("variants"))
+        crowded = stored(sizes.where(F.col("variants") > UNEVEN * GROUP_VARIANTS).select("route"), "crowded-routes")
+        if crowded.isEmpty():
+            return reduce(DataFrame.union, settled, filed)
+        settled.append(filed.join(crowded, "route", "left_anti").select(filed.columns))
+        more = min(FURTHER, DEEPEST - depth)
+        within = F.filter(masks_within(more, radius), lambda m: F.bit_count(m) + spent <= radius)
+        own = F.shiftleft("route", more).bitwiseOR(prefix(depth + more).bitwiseAND(F.lit((1 << more) - 1)))
+        split = rows.join(crowded, "route", "left_semi").withColumn("route", F.explode(F.transform(within, lambda m: own.bitwiseXOR(m))))
+        rows, depth = stored(split.select(rows.columns), "split-routes"), depth + more
+
+
+def close_fingerprints(distinct: DataFrame, radius: int) -> DataFrame:
+    """Links (a, b) between the keys ``first`` of fingerprints at most ``2 * radius`` bits apart.
+
+    They need not name every close pair, but join all fingerprints that close
+    pairs connect.  ``distinct`` holds each fingerprint once.
+    """
+    variants = sum(comb(64, k) for k in range(radius + 1)) * distinct.count()
+    routing = max(0, (variants // GROUP_VARIANTS).bit_length())
+
+    def link(key: tuple, group: pa.Table) -> pa.Table:
+        depth, route = (k.as_py() for k in key)
+        values = group["fingerprint"].to_numpy().view(np.uint64)
+        a, b = linked_in_group(values, group["first"].to_numpy(), route, depth, radius)
+        return pa.table({"a": a, "b": b})
+
+    return routed(distinct, routing, radius).groupBy("depth", "route").applyInArrow(link, "a long, b long")
+
+
 def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", width: int = 4, radius: int = 2) -> DataFrame:
     """(key, fingerprint, component_id) for every row of ``df``.
 
@@ -144,24 +200,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", widt
     leading bits: a fingerprint goes once to each group that any of its
     variants falls into, and the group's task writes those variants out, so a
     few dozen small rows move instead of thousands.  The number of leading bits
-    follows the number of fingerprints, so groups keep their size.
+    follows the number of fingerprints, and crowded groups are split by further
+    bits, so groups keep their size.
     """
     prints = stored(with_fingerprint(df.select(F.col(f"`{key}`").alias("key"), F.col(f"`{text}`").alias("text")), "text", width).drop("text"), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("first"))
-    variants = sum(len(m) for m in flips(list(range(64)), radius)) * distinct.count()
-    routing = max(0, (variants // GROUP_VARIANTS).bit_length())
-    near = np.concatenate(flips(list(range(routing)), radius)) if routing else np.zeros(1, np.uint64)
-    own = F.shiftrightunsigned("fingerprint", 64 - routing) if routing else F.lit(0).cast("long")
-    routed = distinct.where("first is not null").select(
-        "fingerprint", "first", F.explode(F.transform(F.lit([int(m) for m in near]).cast("array<long>"), lambda m: own.bitwiseXOR(m))).alias("route")
-    )
-
-    def link(key: tuple, group: pa.Table) -> pa.Table:
-        values = group["fingerprint"].to_numpy().view(np.uint64)
-        a, b = linked_in_group(values, group["first"].to_numpy(), key[0].as_py(), routing, radius)
-        return pa.table({"a": a, "b": b})
-
-    links = routed.groupBy("route").applyInArrow(link, "a long, b long")
+    links = close_fingerprints(distinct.where("first is not null"), radius)
     components = connected_components(links)
     named = distinct.join(components, distinct["first"] == components["node"], "left").select(
         "fingerprint", F.coalesce("component", "first").alias("component_id")
