@@ -49,3 +49,9 @@ def test_model_round_trip(four):
 def test_single_value_categorical_gets_no_slot(spark):
     m = fit_features(spark.createDataFrame([("a", 1.0), ("a", 2.0)], "p string, x double"), ["x"], ["p"])
     assert [f for f, _, _ in m.slots()] == ["x"]
+
+
+def test_an_empty_value_is_a_value_of_its_own(spark):
+    rows = spark.createDataFrame([("", 1.0), ("", 2.0), ("tcp", 3.0), ("udp", 4.0)], "p string, x double")
+    m = fit_features(rows, ["x"], ["p"], scaled=False)
+    assert [r["features"].toArray().tolist() for r in m.vectors(rows).collect()] == [[1, 1, 0], [2, 1, 0], [3, 0, 1], [4, 0, 0]]
