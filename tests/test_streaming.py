@@ -43,6 +43,23 @@ def test_first_per_key_across_batches_and_restart(spark, scratch):
     assert got == [(1, 1.0), (2, 2.0), (3, 3.0), (4, 4.0)]
 
 
+def test_first_per_key_calls_no_python_for_each_key(spark, scratch):
+    """Keys share groups: 3,000 keys with two copies each, the later one first, and rows without a key."""
+    src, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    at = ["2026-05-04 00:00:02", "2026-05-04 00:00:01"]
+    _land(spark, src, "b0", [(i if i < 3000 else None, at[copy], at[0], float(copy)) for copy in (0, 1) for i in range(3001)])
+
+    def build(s):
+        out = jobs.first_per_key(s, "conn_id", "ingest_ts")
+        assert "WithState" not in out._jdf.queryExecution().logical().toString()
+        return out
+
+    _run(spark, src, build, sink, ckpt)
+    got = spark.read.parquet(sink)
+    assert sorted(r["conn_id"] if r["conn_id"] is not None else -1 for r in got.collect()) == list(range(-1, 3000))
+    assert got.where("x != 1").count() == 0
+
+
 def test_stream_scoring_equals_batch(spark, scratch):
     src, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     rows = [(i, f"2026-05-04 00:00:{i:02d}", "2026-05-04 00:00:00", float(i % 7) if i % 5 else None) for i in range(40)]
