@@ -6,6 +6,7 @@ import os
 from array import array
 from functools import lru_cache
 
+import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker process remembers before it starts afresh (about 160 bytes each), and their longest length.
@@ -33,12 +34,28 @@ class Encoder:
         self.marks = dict(zip(".,", self.library([".", ","])))
         upper, lower = self.library(["A", "a"])
         self.folds = upper == lower
+        first = {i: t[:1] for t, i in self.tokenizer.get_vocab().items()}
+        self.opens = np.array([self.lead != "" and first.get(i) in ("Ġ", "Ċ") for i in range(max(first) + 1)])
         self.known: dict[str, bytes] = {}
 
     def library(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids straight from the library."""
         return [array("I", x.ids).tobytes() for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def units(self, stems: list[str]) -> list[bytes]:
+        """Ids of each stem, after its blank if blanks lead.
+
+        A leading blank or line end shows in a unit's first token and in no other,
+        so all stems go to the library as one text, which takes far less time.
+        """
+        texts = [s if s[:1] == "\n" else self.lead + s for s in stems]
+        if self.lead and texts:
+            whole = self.library(["".join(texts)])[0]
+            at = np.flatnonzero(self.opens[np.frombuffer(whole, "<u4")]).tolist()
+            if len(at) == len(texts) and at[0] == 0:
+                return [whole[4 * a : 4 * b] for a, b in zip(at, [*at[1:], len(whole) // 4])]
+        return self.library(texts)
+
     def learn(self, words: set[str]) -> None:
         """Remember the ids of new words; a mark at a word's end and its case cost nothing extra."""
         known, stems = self.known, {}
@@ -46,7 +63,7 @@ class Encoder:
             stem = word[:-1] if word[-1:] in self.marks and word[-2:-1].isalpha() else word
             stems[word] = stem.lower() if self.folds and stem.isascii() else stem
         new = [s for s in set(stems.values()) if s not in known]
-        known.update(zip(new, self.library([s if s[:1] == "\n" else self.lead + s for s in new])))
+        known.update(zip(new, self.units(new)))
         for word, stem in stems.items():
             if word != stem:
                 cut = word[-1:] in self.marks and word[-2:-1].isalpha()
