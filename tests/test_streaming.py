@@ -60,6 +60,13 @@ def test_first_per_key_calls_no_python_for_each_key(spark, scratch):
     assert got.where("x != 1").count() == 0
 
 
+def test_first_per_key_keeps_values_as_stored(spark, scratch):
+    src, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _land(spark, src, "b0", [(i, "2026-05-04 00:00:01", "2026-05-04 00:00:00", x) for i, x in enumerate([1.0, None, float("nan")])])
+    _run(spark, src, lambda s: jobs.first_per_key(s, "conn_id", "ingest_ts"), sink, ckpt)
+    assert [r[0] for r in spark.read.parquet(sink).orderBy("conn_id").select(F.expr("coalesce(string(x), 'null')")).collect()] == ["1.0", "null", "NaN"]
+
+
 def test_stream_scoring_equals_batch(spark, scratch):
     src, sink, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     rows = [(i, f"2026-05-04 00:00:{i:02d}", "2026-05-04 00:00:00", float(i % 7) if i % 5 else None) for i in range(40)]
