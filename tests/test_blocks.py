@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
 from clusterlens.functions.nearest import nearest_rows
@@ -33,3 +35,27 @@ def test_fits_of_a_sweep_share_their_passes(spark, monkeypatch):
     found = sweeps.sweep(df, ["x", "y"], [2, 5, 20], sweeps.FitParams(max_iter=6))
     assert len(passes) <= 6 + blocks.SEED_STEPS + 2
     assert [r["n_rows"] for r in found] == [400] * 3 and found[0]["total_cost"] > found[2]["total_cost"]
+
+
+def test_labels_and_shared_rows_are_counted_for_every_row(spark, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(blocks, "HELD_CELLS", 5)
+    random = np.random.default_rng(4)
+    x = random.integers(0, 9, (500, 2)) / 4  # made-up points, many of them as near to two centres
+    labels = random.choice(["a", "b", None, ""], 500)
+    df = spark.createDataFrame([(*map(float, r), s) for r, s in zip(x, labels)], "x double, y double, label string")
+    packed = blocks.packed(df, ["x", "y"], {}, [1.0, 1.0], "label")
+    models = {3: random.integers(0, 5, (12, 2)) / 2, 8: random.integers(0, 5, (7, 2)) / 2}
+    near = {m: nearest_rows(x, c)[0].tolist() for m, c in models.items()}
+    found = {(r["fit"], r["cluster"], r["label"]): r["n_rows"] for r in blocks.label_cells(packed, models).collect()}
+    assert found == Counter((m, c, s) for m in models for c, s in zip(near[m], labels))
+    shared = blocks.shared_rows(packed, {1: (models[3], models[8])})[1]
+    assert {(a, b): shared[a, b] for a, b in zip(*np.nonzero(shared))} == Counter(zip(near[3], near[8]))
+
+
+def test_labels_are_counted_for_all_fits_in_one_pass(spark, monkeypatch):
+    passes, cells = [], sweeps.label_cells
+    monkeypatch.setattr(sweeps, "label_cells", lambda data, models: passes.append(len(models)) or cells(data, models))
+    df = spark.range(400).selectExpr("id % 20 * 10D AS x", "id % 7 / 10D AS y", "CASE WHEN id % 4 > 0 THEN id % 20 END AS label")
+    found = sweeps.sweep(df, ["x", "y"], [2, 5, 20], sweeps.FitParams(max_iter=6), label="label")
+    assert passes == [3] and {r["n_labelled"] for r in found} == {300} and found[2]["weighted_entropy"] < found[0]["weighted_entropy"]
