@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clusterlens.operators import blocks
 from clusterlens.operators import anomaly as A
+from clusterlens.operators import blocks
 from clusterlens.operators.features import fit_features
 from clusterlens.operators.periods import daily_summaries, period_thresholds
 from clusterlens.plans import detector_use as D
@@ -156,6 +156,6 @@ def test_hosts(spark, tiny):
 def test_all_restarts_share_each_pass(spark, tiny, monkeypatch):
     passes, totals = [], blocks.totals
     monkeypatch.setattr(blocks, "totals", lambda data, models, **how: passes.append(len(models)) or totals(data, models, **how))
-    monkeypatch.setattr(detector_use, "DETECTOR_K", 3)
-    rows = detector_use.detector_restarts(spark, tiny).collect()
+    monkeypatch.setattr(D, "DETECTOR_K", 3)
+    rows = D.detector_restarts(spark, tiny).collect()
     assert passes[0] == len(rows) == 5 and len(passes) <= max(r["rounds"] for r in rows) + blocks.SEED_STEPS + 2
