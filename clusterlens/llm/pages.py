@@ -10,7 +10,7 @@ elements' names removes menus, adverts and the like that only one page shows.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import numpy as np
@@ -120,25 +120,28 @@ def described(name: str, attributes: str, around: int) -> int:
     return around
 
 
-def repeated_blocks(pages: list[list[str]], run: int = RUN_WORDS) -> list[list[int]]:
-    """For each page, the blocks whose every word stands in a run that another page has too.
+def repeated_runs(pages: list[list[str]], run: int, shared: bool = False) -> tuple[list[list[int]], list[tuple[int, int | None, int]]]:
+    """For each page, where the words begin and end that stand in a run which another page has too.
 
     All suffixes of the pages, put end to end, are sorted by their first
     ``run`` words, doubling the depth in each step.  Neighbours that agree so
-    far and start on different pages are repeats.
+    far and start on different pages are repeats.  With ``shared``, each different
+    run is listed too, to be compared with those of further pages: a key of its
+    words, its page (None if several have it) and its place there.
     """
     numbers: dict[str, int] = {}
-    sizes = [[len(block.split()) for block in page] for page in pages]
-    ids = []
+    ids, begins = [], []
     for i, page in enumerate(pages):
+        begins.append(len(ids))
         ids += [numbers.setdefault(w, len(numbers)) for block in page for w in block.split()]
         ids.append(-1 - i)  # no run goes on into the next page
-    rank = np.unique(np.array(ids, np.int64), return_inverse=True)[1]
-    owner = np.repeat(np.arange(len(pages)), [sum(s) + 1 for s in sizes])
+    words, begin = np.array(ids, np.int64), np.array(begins, np.int64)
+    rank = np.unique(words, return_inverse=True)[1]
+    owner = np.repeat(np.arange(len(pages)), np.diff(begin, append=len(words)))
     depth = 1
     while depth < run:
         step = min(depth, run - depth)
-        after = np.pad(rank[step:], (0, min(step, len(rank))))
+        after = np.pad(rank[step:], (0, min(step, len(rank))))[: len(rank)]
         rank = np.unique(rank * (len(rank) + 1) + after, return_inverse=True)[1]
         depth += step
     suffixes = np.argsort(rank, kind="stable")
@@ -148,24 +151,43 @@ def repeated_blocks(pages: list[list[str]], run: int = RUN_WORDS) -> list[list[i
     change = np.zeros(len(rank) + run + 1, np.int64)
     change[: len(rank)] += starts
     change[run : run + len(rank)] -= starts
-    covered = np.concatenate([[0], np.cumsum(np.cumsum(change)[: len(rank)] > 0)])
-    out, at = [], 0
-    for page in sizes:
-        here = []
-        for i, size in enumerate(page):
-            if covered[at + size] - covered[at] == size:
-                here.append(i)
-            at += size
-        out.append(here)
-        at += 1
-    return out
+    edges = np.flatnonzero(np.diff(np.cumsum(change) > 0, prepend=False))
+    spans: list[list[int]] = [[] for _ in pages]
+    for start, end in edges.reshape(-1, 2).tolist():
+        spans[owner[start]] += [start - begins[owner[start]], end - begins[owner[start]]]
+    if not shared:
+        return spans, []
+    ends = np.concatenate([[0], np.cumsum(words < 0)])
+    one = suffixes[first]
+    one = one[one + run <= len(words)]
+    one = one[ends[one + run] == ends[one]]
+    codes = np.array([int.from_bytes(blake2b(w.encode("utf-8", "replace"), digest_size=8).digest(), "little") for w in numbers], np.uint64)
+    keys = np.zeros(len(one), np.uint64)
+    for j in range(run):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + codes[words[one + j]]
+    alone = [None if several else page for several, page in zip(starts[one].tolist(), owner[one].tolist())]
+    return spans, list(zip(keys.view(np.int64).tolist(), alone, (one - begin[owner[one]]).tolist()))
+
+
+def blocks_within(sizes: list[int], spans: list[int]) -> list[int]:
+    """The blocks, given by their numbers of words, whose every word lies in one of the spans (begin, end, begin, end...)."""
+    inside = np.zeros(sum(sizes) + 1, np.int64)
+    for start, end in zip(spans[::2], spans[1::2]):
+        inside[start + 1 : end + 1] = 1
+    ends = np.cumsum([0, *sizes])
+    return np.flatnonzero(np.diff(np.cumsum(inside)[ends]) == sizes).tolist()
+
+
+def repeated_blocks(pages: list[list[str]], run: int = RUN_WORDS) -> list[list[int]]:
+    """For each page, the blocks whose every word stands in a run that another page has too."""
+    return [blocks_within([len(b.split()) for b in page], spans) for page, spans in zip(pages, repeated_runs(pages, run)[0])]
 
 
 def main_text(page: str, repeated: list[int]) -> str:
-    """The page's main blocks, one a line; ``repeated`` numbers the blocks outside its article that the site repeats."""
+    """The page's main blocks, one a line; ``repeated`` has the spans of words outside its article that the site repeats."""
     found = blocks(page)
-    outside = [i for i, (_, kind) in enumerate(found) if kind != ARTICLE]
-    gone = {outside[i] for i in repeated}
+    outside = [i for i, (_, kind) in enumerate(found) if kind != ARTICLE] if repeated else []
+    gone = {outside[i] for i in blocks_within([len(found[i][0].split()) for i in outside], repeated)}
     kept = [(text, kind) for i, (text, kind) in enumerate(found) if i not in gone and kind != BESIDE]
     if any(kind == ARTICLE for _, kind in found):
         kept = [x for x in kept if x[1] == ARTICLE]
@@ -178,10 +200,12 @@ def host_of(url: Column) -> Column:
 
 
 def repeats_of_sites(pages: DataFrame) -> DataFrame:
-    """(page, host, repeated) for each different page of (page, host, html) with blocks that its host repeats.
+    """(page, host, spans) for each different page of (page, host, html) with words that another page of its host repeats.
 
-    Pages of a host with more than GROUP_CHARS characters are dealt evenly over
-    groups; what a template shows on its pages repeats within each of them.
+    Pages of a host with more than GROUP_CHARS characters are dealt over groups.
+    What repeats within a group is found there.  Each group also lists its
+    different runs once, so that runs on pages of different groups meet as well.
+    A page can have several rows.
     """
 
     def outside(texts: list[bytes | None]) -> list[list[list[str]]]:
@@ -191,15 +215,24 @@ def repeats_of_sites(pages: DataFrame) -> DataFrame:
     streams = streams.where(F.size("blocks") > 0).groupBy("host", "page").agg(F.first("blocks").alias("blocks"))
     large = pages.groupBy("host").agg(F.sum(F.length("html")).alias("chars")).where(F.col("chars") > GROUP_CHARS)
     large = large.select("host", F.ceil(F.col("chars") / GROUP_CHARS).alias("groups"))
-    group = F.pmod(F.xxhash64("page"), F.coalesce("groups", F.lit(1))).alias("group")
-    dealt = streams.join(large, "host", "left").select("host", "page", "blocks", group)
+    groups = F.coalesce("groups", F.lit(1))
+    group = F.pmod(F.xxhash64("page"), groups).alias("group")
+    dealt = streams.join(large, "host", "left").select("host", "page", "blocks", group, (groups > 1).alias("shared"))
 
     def find(table: pa.Table) -> pa.Table:
-        found = repeated_blocks(table["blocks"].to_pylist())
-        return pa.table({"page": table["page"], "host": table["host"], "repeated": pa.array(found, pa.list_(pa.int32()))})
+        names, host = table["page"].to_pylist(), table["host"][0].as_py()
+        spans, runs = repeated_runs(table["blocks"].to_pylist(), RUN_WORDS, table["shared"][0].as_py())
+        rows = [(None, page, own) for page, own in zip(names, spans) if own]
+        rows += [(key, None if page is None else names[page], [at, at + RUN_WORDS]) for key, page, at in runs]
+        run, page, own = zip(*rows) if rows else ((),) * 3
+        columns = [pa.array([host] * len(rows), pa.string()), pa.array(run, pa.int64()), pa.array(page, pa.binary()), pa.array(own, pa.list_(pa.int32()))]
+        return pa.table(columns, names=["host", "run", "page", "spans"])
 
-    found = dealt.groupBy("host", "group").applyInArrow(find, "page binary, host string, repeated array<int>")
-    return found.where(F.size("repeated") > 0)
+    found = dealt.groupBy("host", "group").applyInArrow(find, "host string, run bigint, page binary, spans array<int>")
+    place = F.when(F.col("page").isNotNull(), F.struct("page", "spans"))
+    met = found.groupBy("host", "run", F.when(F.col("run").isNull(), F.col("page")).alias("known"))
+    met = met.agg(F.count("*").alias("groups"), F.collect_list(place).alias("places")).where("run IS NULL OR groups > 1")
+    return met.select("host", F.inline("places"))
 
 
 def with_main_text(pages: DataFrame, html: str = "html", url: str = "url", text: str = "text") -> DataFrame:
@@ -215,7 +248,7 @@ def with_main_text(pages: DataFrame, html: str = "html", url: str = "url", text:
     """
     page, host = F.unhex(F.md5(F.coalesce(F.col(f"`{html}`"), F.lit("")).cast("binary"))), host_of(F.col(f"`{url}`"))
     found = repeats_of_sites(pages.select(page.alias("page"), host.alias("host"), F.col(f"`{html}`").alias("html")))
-    found = found.select(F.struct("page", "host").alias("__page"), F.col("repeated").alias("__repeated"))
+    found = found.groupBy(F.struct("page", "host").alias("__page")).agg(F.flatten(F.collect_list("spans")).alias("__repeated"))
     others = [f"`{c}`" for c in pages.columns if c not in (html, text)]
     keyed = pages.select(*others, F.col(f"`{html}`").alias(text), F.struct(page.alias("page"), host.alias("host")).alias("__page"))
 

@@ -78,6 +78,17 @@ def test_large_sites_are_dealt_over_groups(spark, monkeypatch):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"Story number {i}" for i in range(60)}
 
 
+def test_a_notice_on_two_pages_is_left_out_however_large_the_site(spark, monkeypatch):
+    notice = "<p>The bridge behind the old mill stays closed on day {} of every month"
+    rows = [(i, "https://a.example.com/", FRAME.format(f"<p>Story number {i}{notice.format(i % 30)}")) for i in range(60)]
+    rows.append((60, "https://a.example.com/", FRAME.format("<p>Last story<p>The only notice that no other page of the site shows")))
+    df = spark.createDataFrame(rows, "page_id long, url string, html string")
+    expected = {i: f"Story number {i}" for i in range(60)} | {60: "Last story\nThe only notice that no other page of the site shows"}
+    for chars in (pages.GROUP_CHARS, 1_000):
+        monkeypatch.setattr(pages, "GROUP_CHARS", chars)
+        assert {r["page_id"]: r["text"] for r in pages.with_main_text(df).collect()} == expected
+
+
 def expected_draw(documents, target, percent, least):
     """(n_features, weight, score, rank) by key, for texts with different keys."""
 
